@@ -90,4 +90,4 @@ def seen_in_training(pairs: DataFrame, training: DataFrame) -> DataFrame:
     """Keep rows whose user and item both occur in the training rows (cold start dropped)."""
     users = training.select(USER).distinct()
     items = training.select(ITEM).distinct()
-    return pairs.join(users, USER, "left_semi").join(items, ITEM, "left_semi")
+    return pairs.join(users, USER, "left_semi").join(items, ITEM, "left_semi").select(*pairs.columns)

@@ -266,13 +266,6 @@ SELECT user_id, beer_id,
 FROM scored
 """
 
-MERGE_PREDICTIONS = f"""
-WITH {_ITEM_MEAN}
-SELECT user_id, beer_id, prediction_review_taste, prediction_review_appearance, prediction_review_palate,
-       prediction_review_aroma, prediction_review_overall
-FROM scored
-"""
-
 PREDICTION_REPORT = f"""
 WITH {_ITEM_MEAN}
 SELECT user_id, beer_id, predict_combined_rating, init_combined_rating FROM scored
@@ -334,3 +327,121 @@ SELECT count(*) AS n_test, count(*) FILTER (WHERE u) AS n_user_unseen, count(*)
        count(*) FILTER (WHERE u AND b) AS n_both_unseen, count(*) FILTER (WHERE NOT u AND NOT b) AS n_scored
 FROM flags
 """
+
+_FLAGGED = f"""flagged AS (
+  SELECT r.*,
+    r.review_profilename IS NULL AS f_name,
+    ({" OR ".join(f"{c} IS NULL OR isnan({c})" for c in ("review_taste", "review_appearance", "review_palate", "review_aroma", "review_overall"))}) AS f_rating,
+    ({" OR ".join(f"({c} IS NOT NULL AND NOT isnan({c}) AND {c} NOT IN (1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0))" for c in ("review_taste", "review_appearance", "review_palate", "review_aroma", "review_overall"))}) AS f_scale,
+    r.beer_beerid NOT IN (SELECT beer_id FROM beers) AS f_beer
+  FROM beer_reviews r
+)"""
+
+QUARANTINE_INVALID_REVIEWS = f"""
+WITH {_FLAGGED}, r AS (
+  SELECT review_id, ingested_at,
+         list_filter([CASE WHEN f_name THEN 'missing_name' END, CASE WHEN f_rating THEN 'missing_rating' END,
+                      CASE WHEN f_scale THEN 'off_scale' END, CASE WHEN f_beer THEN 'unknown_beer' END], lambda x: x IS NOT NULL) AS reasons
+  FROM flagged
+)
+SELECT * FROM r WHERE len(reasons) > 0
+"""
+
+VALIDATION_SUMMARY = f"""
+WITH {_FLAGGED}
+SELECT load_date, count(*) AS n_rows,
+       count(*) FILTER (WHERE NOT (f_name OR f_rating OR f_scale OR f_beer)) AS n_clean,
+       count(*) FILTER (WHERE f_name) AS n_missing_name, count(*) FILTER (WHERE f_rating) AS n_missing_rating,
+       count(*) FILTER (WHERE f_scale) AS n_off_scale, count(*) FILTER (WHERE f_beer) AS n_unknown_beer
+FROM flagged GROUP BY load_date
+"""
+
+LATE_ARRIVALS = """
+SELECT load_date, count(*) AS n_rows,
+       count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(review_time) > CAST(259200000000 AS BIGINT)) AS n_late,
+       max(epoch_us(ingested_at) - epoch_us(review_time)) / 3600000000.0 AS max_lag_hours
+FROM beer_reviews GROUP BY load_date
+"""
+
+ORPHAN_REVIEWS = """
+SELECT beer_beerid, count(*) AS n_rows, count(DISTINCT review_id) AS n_reviews,
+       min(review_time) AS first_review_time, max(review_time) AS last_review_time
+FROM beer_reviews WHERE beer_beerid NOT IN (SELECT beer_id FROM beers)
+GROUP BY beer_beerid
+"""
+
+REVIEWER_NAME_VARIANTS = """
+WITH n AS (
+  SELECT review_profilename AS name, count(*) AS c FROM beer_reviews
+  WHERE review_profilename IS NOT NULL GROUP BY 1
+)
+SELECT lower(trim(name, ' ')) AS normalized_name, count(*) AS n_variants, list_sort(list(name)) AS variants, sum(c) AS n_rows
+FROM n GROUP BY 1 HAVING count(*) >= 2
+"""
+
+DUPLICATE_CATALOG_BEERS = """
+SELECT brewery_id, beer_name, beer_style, count(*) AS n, list_sort(list(beer_id)) AS beer_ids
+FROM beers GROUP BY brewery_id, beer_name, beer_style HAVING count(*) >= 2
+"""
+
+BEER_NAME_DRIFT = """
+WITH n AS (
+  SELECT r.beer_beerid AS beer_id, b.beer_name AS catalog_name, r.beer_name, count(*) AS c
+  FROM beer_reviews r JOIN beers b ON b.beer_id = r.beer_beerid
+  WHERE r.beer_name <> b.beer_name GROUP BY 1, 2, 3
+)
+SELECT beer_id, catalog_name, list_sort(list(beer_name)) AS other_names, sum(c) AS n_rows_other
+FROM n GROUP BY beer_id, catalog_name
+"""
+
+BREWERY_NAME_CONFLICTS = """
+WITH n AS (
+  SELECT r.brewery_id, r.brewery_name, b.brewery_name AS catalog_name, count(*) AS c
+  FROM beer_reviews r JOIN breweries b ON b.brewery_id = r.brewery_id
+  WHERE r.brewery_name IS NOT NULL AND r.brewery_name <> b.brewery_name GROUP BY 1, 2, 3
+)
+SELECT brewery_id, sum(c) AS n_rows_differing,
+       coalesce(sum(c) FILTER (WHERE lower(trim(brewery_name, ' ')) <> lower(trim(catalog_name, ' '))), 0) AS n_rows_real_conflict,
+       list_sort(list(brewery_name)) AS variants
+FROM n GROUP BY brewery_id
+"""
+
+COLD_CATALOG_BEERS = f"""
+WITH {_PREPARED}
+SELECT beer_id, brewery_id, beer_style, added_at FROM beers
+WHERE beer_id NOT IN (SELECT beer_id FROM prepared)
+"""
+
+ENRICH_REVIEWS_WITH_CATALOG = f"""
+WITH {_LATEST}
+SELECT l.review_id, l.beer_beerid, l.beer_name AS review_beer_name, b.beer_name AS catalog_beer_name,
+       b.beer_style AS catalog_style, b.beer_abv AS catalog_abv, b.brewery_id, w.brewery_name, w.country
+FROM latest l LEFT JOIN beers b ON b.beer_id = l.beer_beerid LEFT JOIN breweries w ON w.brewery_id = b.brewery_id
+"""
+
+REQUEST_VALIDATION = f"""
+WITH {_SPLIT}, scored AS (
+  SELECT DISTINCT user_id, beer_id FROM test
+  WHERE user_id IN (SELECT user_id FROM training) AND beer_id IN (SELECT beer_id FROM training)
+), cand AS (SELECT user_id, count(*) AS n FROM scored GROUP BY user_id)
+SELECT q.request_id,
+       CASE WHEN q.review_profilename IS NULL THEN 'null_name'
+            WHEN q.num_items IS NULL OR q.num_items < 1 THEN 'bad_num_items'
+            WHEN d.user_id IS NULL THEN 'unknown_name'
+            WHEN coalesce(c.n, 0) = 0 THEN 'no_scored_pairs'
+            ELSE 'ok' END AS status,
+       d.user_id, coalesce(c.n, 0) AS n_candidates
+FROM recommendation_requests q
+LEFT JOIN dict d ON d.name = q.review_profilename
+LEFT JOIN cand c ON c.user_id = d.user_id
+"""
+
+PUBLISH_PREPARED_RATINGS = PREPARED_RATINGS
+RATINGS_CSV_ROUND_TRIP = PREPARED_RATINGS
+PREDICTIONS_CSV_ROUND_TRIP = PREDICTION_REPORT
+PARTITIONED_REVIEWS_TABLE = f"""
+SELECT review_id, review_profilename, beer_beerid, review_taste, review_appearance, review_palate, review_aroma,
+       review_overall, review_time, ingested_at, load_date
+FROM beer_reviews WHERE beer_beerid IS NOT NULL AND review_profilename IS NOT NULL AND {_GIVEN}
+"""
+DAILY_PARTITION_OVERWRITE = PARTITIONED_REVIEWS_TABLE
