@@ -93,7 +93,7 @@ def preset_weights(profiles: DataFrame, name: str) -> dict[str, float]:
     for r in rows:
         if r["criterion"] not in weights:
             weights[r["criterion"]] = r["weight"]
-    return validate_weights(weights)
+    return validate_weights(weights, known=CRITERIA)
 
 
 def validate_profiles(profiles: DataFrame, criteria: Sequence[str] = CRITERIA) -> DataFrame:

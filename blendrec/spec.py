@@ -50,11 +50,11 @@ def prediction_col(criterion: str) -> str:
     return f"prediction_{criterion}"
 
 
-def validate_weights(weights: Mapping[str, float], known: tuple[str, ...] = CRITERIA) -> dict[str, float]:
+def validate_weights(weights: Mapping[str, float], known: tuple[str, ...] | None = None) -> dict[str, float]:
     """Return the weights as an ordered dict, or raise ValueError.
 
-    A preset must be non-empty, name only known criteria and hold finite
-    weights. Weights are not normalised and may be zero.
+    Weights must be non-empty and finite and, when ``known`` is given, name
+    only those criteria. Weights are not normalised and may be zero.
     """
     if not weights:
         raise ValueError("blend weights are empty")
@@ -64,7 +64,7 @@ def validate_weights(weights: Mapping[str, float], known: tuple[str, ...] = CRIT
             raise ValueError(f"weight of {name!r} is null")
         if not math.isfinite(float(weight)):
             raise ValueError(f"weight of {name!r} is not finite")
-        if name not in known:
+        if known is not None and name not in known:
             raise ValueError(f"unknown criterion {name!r}")
         out[name] = float(weight)
     return out
