@@ -6,7 +6,7 @@ A review record is identified by ``review_id``; a version of it by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blendrec.functions import all_given
@@ -31,14 +31,16 @@ def latest_versions(reviews: DataFrame) -> DataFrame:
 
     The result is the same whatever order the rows come in and however often a
     delivery is repeated, since the greatest ``ingested_at`` decides and copies
-    are identical.
+    are identical. Written as ``row_number() = 1`` per review so the optimizer
+    prunes the columns a caller does not use (the review text is the widest)
+    and keeps one row per review in each task before the shuffle.
     """
-    cols = reviews.columns
-    others = [c for c in cols if c != REVIEW_KEY]
-    latest = reviews.groupBy(REVIEW_KEY).agg(
-        F.max_by(F.struct(*others), F.col("ingested_at")).alias("_v")
+    latest_first = Window.partitionBy(REVIEW_KEY).orderBy(F.col("ingested_at").desc())
+    return (
+        reviews.withColumn("_version", F.row_number().over(latest_first))
+        .where(F.col("_version") == 1)
+        .drop("_version")
     )
-    return latest.select(*[F.col(REVIEW_KEY) if c == REVIEW_KEY else F.col(f"_v.{c}").alias(c) for c in cols])
 
 
 def current_reviews(reviews: DataFrame, criteria: tuple[str, ...] = CRITERIA) -> DataFrame:
