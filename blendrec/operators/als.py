@@ -10,6 +10,7 @@ joins in all and the dot products are built-in array expressions.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -62,7 +63,7 @@ def _als(rating: str, params: ALSParams, num_blocks: int) -> ALS:
     )
 
 
-ROWS_PER_BLOCK = 500_000
+ROWS_PER_BLOCK = 20_000
 
 
 def _num_blocks(rows: int, parallelism: int) -> int:
@@ -101,6 +102,7 @@ class MultiCriteriaModel:
     models: dict[str, ALSModel]
     item_codes: DataFrame | None = None
     params: ALSParams = field(default_factory=ALSParams)
+    _tables: dict = field(default_factory=dict, compare=False, repr=False)
 
     def user_factors(self, criterion: str) -> DataFrame:
         """(id, features) of one criterion's users."""
@@ -125,12 +127,20 @@ class MultiCriteriaModel:
         return out
 
     def _merged(self, side: str, key: str) -> DataFrame:
-        """One row per id with one feature column per criterion."""
+        """One row per id with one feature column per criterion (``_user0``... or
+        ``_item0``...), built with one group-by over the union of the criteria's
+        factors and kept for the model's lifetime: it is used by every scoring."""
+        if side in self._tables:
+            return self._tables[side]
         get = self.user_factors if side == "user" else self.item_factors
-        merged = None
+        tagged = None
         for i, c in enumerate(self.criteria):
-            f = get(c).select(F.col("id").alias(key), F.col("features").alias(f"_{side}{i}"))
-            merged = f if merged is None else merged.join(f, key)
+            f = get(c).select(F.col("id").alias(key), F.struct(F.lit(i).alias("i"), F.col("features").alias("f")).alias("_e"))
+            tagged = f if tagged is None else tagged.unionByName(f)
+        packed = tagged.groupBy(key).agg(F.sort_array(F.collect_list("_e")).alias("_es"))
+        merged = packed.select(key, *[F.col("_es")[i]["f"].alias(f"_{side}{i}") for i in range(len(self.criteria))])
+        merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
+        self._tables[side] = merged
         return merged
 
     def user_table(self) -> DataFrame:
@@ -185,7 +195,11 @@ class MultiCriteriaALS:
             if codes is not None:
                 codes = codes.persist(StorageLevel.MEMORY_AND_DISK)
             coded = _with_item_code(data, codes)
-            models = {c: _als(c, self.params, num_blocks).fit(coded) for c in self.criteria}
+            # The fits are independent jobs over the same persisted rows; running
+            # them side by side fills the gaps between each fit's short stages.
+            with ThreadPoolExecutor(max_workers=len(self.criteria)) as pool:
+                fitted = pool.map(lambda c: _als(c, self.params, num_blocks).fit(coded), self.criteria)
+                models = dict(zip(self.criteria, fitted))
         finally:
             data.unpersist()
         return MultiCriteriaModel(self.criteria, dict(self.weights), models, codes, self.params)

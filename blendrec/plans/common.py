@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,24 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.current_reviews(tables.reviews(spark, data_dir))
 
 
+_PREPARED: dict = {}
+_LOCK = threading.Lock()
+
+
 def prepared(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(prepared ratings, user dictionary) computed from every raw review row."""
-    return prepare.prepare(tables.reviews(spark, data_dir))
+    """(prepared ratings, user dictionary) computed from every raw review row.
+
+    Many queries start from the prepared ratings, so they are derived once
+    per application and data folder and checkpointed to the shared folder;
+    later queries read that copy instead of re-scanning and re-encoding the
+    raw drop. Data folders are treated as immutable snapshots.
+    """
+    key = (spark.sparkContext.applicationId, data_dir)
+    with _LOCK:
+        if key not in _PREPARED:
+            ratings, dictionary = prepare.prepare(tables.reviews(spark, data_dir))
+            _PREPARED[key] = (ratings.checkpoint(eager=True), dictionary)
+        return _PREPARED[key]
 
 
 def keyed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -125,5 +125,5 @@ def test_serving_answers_each_request_with_its_prefix(spark, sf001):
 
 def test_block_count_grows_with_rows():
     assert als._num_blocks(10, 8) == 1
-    assert als._num_blocks(2_000_000, 8) == 4
+    assert als._num_blocks(100_000, 8) == 5
     assert als._num_blocks(10**12, 8) == 16
