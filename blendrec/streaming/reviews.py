@@ -110,27 +110,31 @@ def _contribution(df: DataFrame, sign: int) -> DataFrame:
 
 
 class LatestVersions:
-    """Merge each micro-batch into a table keyed by review id, bucketed by a hash of it.
-
-    A batch only rewrites the buckets it touches. Before the merge, the change
-    it makes to each beer's statistics (new version in, superseded version
-    out) is logged under its batch id; a replay finds that log committed and
-    only redoes the idempotent merge.
+    """Merge each micro-batch into a table keyed by review id, in buckets of id ranges.
+
+    A batch only rewrites the buckets it touches. Buckets are ranges of
+    ``ids_per_bucket`` consecutive review ids: correct for any ids, and when
+    ids grow over time a batch of new reviews rewrites only the newest
+    buckets while edits touch the buckets of the reviews they change (hash
+    buckets would make every batch touch nearly all of them). Before the
+    merge, the change a batch makes to each beer's statistics (new version in,
+    superseded version out) is logged under its batch id; a replay finds that
+    log committed and only redoes the idempotent merge.
     """
 
-    def __init__(self, spark: SparkSession, target_dir: str, deltas_dir: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, target_dir: str, deltas_dir: str, ids_per_bucket: int = 1_000_000):
         self.spark = spark
         self.target = target_dir.rstrip("/")
         self.deltas = BatchLog(spark, deltas_dir, _DELTA)
-        self.buckets = buckets
+        self.ids_per_bucket = ids_per_bucket
 
     def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("review_id"), F.lit(self.buckets)).cast("int")
+        return F.floor(F.col("review_id") / F.lit(self.ids_per_bucket)).cast("long")
 
     def current(self) -> DataFrame:
         from blendrec import session
 
-        full = T.StructType([*schemas.REVIEWS.fields, T.StructField("bucket", T.IntegerType())])
+        full = T.StructType([*schemas.REVIEWS.fields, T.StructField("bucket", T.LongType())])
         # Buckets are replaced through a hidden staging folder, so the folder
         # only ever holds committed buckets.
         if not session.path_exists(self.spark, self.target):

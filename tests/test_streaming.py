@@ -88,7 +88,7 @@ def test_quarantine_stream(spark, tmp_path, drops, all_rows):
 
 
 def test_upsert_and_running_stats(spark, tmp_path, drops, all_rows):
-    table = rs.LatestVersions(spark, os.path.join(tmp_path, "t"), os.path.join(tmp_path, "d"), buckets=3)
+    table = rs.LatestVersions(spark, os.path.join(tmp_path, "t"), os.path.join(tmp_path, "d"), ids_per_bucket=3)
     _run(spark, tmp_path, drops, lambda s, c: rs.start_latest_versions(s, table, c))
     assert _rows(table.table()) == _rows(versions.latest_versions(all_rows))
     current = versions.current_reviews(all_rows)
