@@ -13,6 +13,11 @@ from blendrec.operators.ordering import global_position
 from blendrec.spec import CRITERIA, ITEM, RAW_ITEM, RAW_USER, SEED, TRAIN_FRACTION, USER
 
 
+def rename_keys(df: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
+    """Rename the raw item and user keys (by default to beer_id and user_id)."""
+    return df.withColumnsRenamed(mapping or {RAW_ITEM: ITEM, RAW_USER: USER})
+
+
 def select_ratings(
     reviews: DataFrame,
     item: str = RAW_ITEM,
@@ -20,7 +25,12 @@ def select_ratings(
     user: str = RAW_USER,
 ) -> DataFrame:
     """Keep the item key, the criteria and the user key, in that order, as beer_id ... user_id."""
-    return reviews.select(F.col(item).alias(ITEM), *criteria, F.col(user).alias(USER))
+    return rename_keys(reviews.select(item, *criteria, user), {item: ITEM, user: USER})
+
+
+def count_users(ratings: DataFrame) -> DataFrame:
+    """One row: the number of distinct user ids."""
+    return ratings.select(USER).distinct().agg(F.count("*").alias("n_users"))
 
 
 def drop_incomplete(ratings: DataFrame, criteria: tuple[str, ...] = CRITERIA) -> DataFrame:

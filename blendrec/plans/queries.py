@@ -122,7 +122,7 @@ def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_users(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings, _ = common.prepared(spark, data_dir)
-    return ratings.select(USER).distinct().agg(F.count("*").alias("n_users"))
+    return prepare.count_users(ratings)
 
 
 def interaction_matrix_stats(spark: SparkSession, data_dir: str) -> DataFrame:

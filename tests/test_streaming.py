@@ -113,3 +113,21 @@ def test_incremental_dictionary(spark, tmp_path, drops):
     _run(spark, tmp_path, drops, lambda s, c: rs.start_user_dictionary(s, job, c))
     got = {r["review_profilename"]: r["user_id"] for r in job.table().collect()}
     assert got == {"ann": 0, "bob": 1, "cy": 2, "dee": 3, "al": 4, "zed": 5, "abe": 6}
+
+
+def test_replayed_batches_change_nothing(spark, tmp_path, drops, all_rows):
+    table = rs.LatestVersions(spark, os.path.join(tmp_path, "t"), os.path.join(tmp_path, "d"), ids_per_bucket=4)
+    late = rs.LateReviews(spark, os.path.join(tmp_path, "late"))
+    users = rs.UserDictionary(spark, os.path.join(tmp_path, "dict"))
+    for batch_id, d in enumerate(drops):
+        for _ in range(2):
+            table.merge(d, batch_id)
+            late.process(d, batch_id)
+            users.process(d, batch_id)
+    assert _rows(table.table()) == _rows(versions.latest_versions(all_rows))
+    current = versions.current_reviews(all_rows)
+    want = current.groupBy("beer_beerid").agg(F.count("*"), F.avg("review_overall"))
+    assert _rows(table.beer_stats().select("beer_beerid", "n_reviews", "mean_overall")) == _rows(want)
+    assert [r["review_id"] for r in late.late_rows().collect()] == [4]
+    assert sum(r["n_rows"] for r in late.daily_counts().collect()) == all_rows.count() - 1
+    assert users.table().count() == 7
