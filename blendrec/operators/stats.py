@@ -18,6 +18,20 @@ def _blend(weights: Mapping[str, float] = DEFAULT_WEIGHTS):
     return weighted_sum(weights)
 
 
+# Blends are ranked on an order-independent key: each review's blend in
+# millionths, rounded to an integer and summed exactly, divided once by the
+# count. Means that are equal in exact arithmetic get bit-identical keys
+# whatever the summation order or partitioning, so ties fall to the stated
+# tie-breaks instead of rounding noise.
+BLEND_KEY_SCALE = 1_000_000
+
+
+def blend_rank_key(weights: Mapping[str, float] = DEFAULT_WEIGHTS):
+    """Aggregate expression: the mean blend as an exact ratio of integers, rounded once."""
+    units = F.round(weighted_sum(weights) * F.lit(float(BLEND_KEY_SCALE))).cast("long")
+    return F.sum(units).cast("double") / F.count("*").cast("double")
+
+
 def beer_rating_summary(current: DataFrame) -> DataFrame:
     """Per beer: reviews, distinct reviewers, mean of each criterion and mean blend."""
     return current.groupBy(RAW_ITEM).agg(
@@ -47,12 +61,12 @@ def brewery_leaderboard(current: DataFrame, breweries: DataFrame, min_reviews: i
     """
     stats = (
         current.groupBy("brewery_id")
-        .agg(F.count("*").alias("n_reviews"), F.avg(_blend()).alias("mean_blend"))
+        .agg(F.count("*").alias("n_reviews"), F.avg(_blend()).alias("mean_blend"), blend_rank_key().alias("_key"))
         .where(F.col("n_reviews") >= F.lit(min_reviews))
     )
     names = breweries.select("brewery_id", "brewery_name")
     named = stats.join(names, "brewery_id", "left")
-    order = [F.col("mean_blend").desc(), F.col("n_reviews").desc(), F.col("brewery_id").asc()]
+    order = [F.col("_key").desc(), F.col("n_reviews").desc(), F.col("brewery_id").asc()]
     ranked = global_position(named, order, "rank")
     return ranked.select("brewery_id", "brewery_name", "n_reviews", "mean_blend", F.col("rank").cast("int"))
 
@@ -119,10 +133,10 @@ def top_beers_per_style(current: DataFrame, k: int = 10, min_reviews: int = 10)
     """Per style text, the ``k`` beers with the best mean blend among those with enough reviews."""
     stats = (
         current.groupBy("beer_style", RAW_ITEM)
-        .agg(F.count("*").alias("n_reviews"), F.avg(_blend()).alias("mean_blend"))
+        .agg(F.count("*").alias("n_reviews"), F.avg(_blend()).alias("mean_blend"), blend_rank_key().alias("_key"))
         .where(F.col("n_reviews") >= F.lit(min_reviews))
     )
-    w = Window.partitionBy("beer_style").orderBy(F.col("mean_blend").desc(), F.col("n_reviews").desc(), F.col(RAW_ITEM).asc())
+    w = Window.partitionBy("beer_style").orderBy(F.col("_key").desc(), F.col("n_reviews").desc(), F.col(RAW_ITEM).asc())
     return (
         stats.withColumn("position", F.row_number().over(w))
         .where(F.col("position") <= F.lit(k))
@@ -139,12 +153,18 @@ def profile_beer_rankings(current: DataFrame, presets: Mapping[str, Mapping[str,
     names = sorted(presets)
     aggs = [F.count("*").alias("n_reviews")]
     aggs += [F.avg(weighted_sum(presets[p])).alias(f"_b{i}") for i, p in enumerate(names)]
+    aggs += [blend_rank_key(presets[p]).alias(f"_k{i}") for i, p in enumerate(names)]
     stats = current.groupBy(RAW_ITEM).agg(*aggs).where(F.col("n_reviews") >= F.lit(min_reviews))
-    entries = F.array(*[F.struct(F.lit(p).alias("profile_name"), F.col(f"_b{i}").alias("mean_blend")) for i, p in enumerate(names)])
+    entries = F.array(
+        *[
+            F.struct(F.lit(p).alias("profile_name"), F.col(f"_b{i}").alias("mean_blend"), F.col(f"_k{i}").alias("key"))
+            for i, p in enumerate(names)
+        ]
+    )
     long = stats.select(RAW_ITEM, "n_reviews", F.explode(entries).alias("e")).select(
-        "e.profile_name", RAW_ITEM, "n_reviews", "e.mean_blend"
+        "e.profile_name", RAW_ITEM, "n_reviews", "e.mean_blend", F.col("e.key").alias("_key")
     )
-    w = Window.partitionBy("profile_name").orderBy(F.col("mean_blend").desc(), F.col("n_reviews").desc(), F.col(RAW_ITEM).asc())
+    w = Window.partitionBy("profile_name").orderBy(F.col("_key").desc(), F.col("n_reviews").desc(), F.col(RAW_ITEM).asc())
     return (
         long.withColumn("position", F.row_number().over(w))
         .where(F.col("position") <= F.lit(k))

@@ -19,6 +19,12 @@ _CURRENT = _LATEST + f""", current_reviews AS (
   SELECT * FROM latest WHERE {_GIVEN}
 )"""
 
+# Ranking key of a mean blend: each review's blend in millionths, rounded, summed
+# exactly and divided once, so equal means tie exactly.
+def _key(blend: str) -> str:
+    return f"CAST(sum(CAST(round({blend} * 1000000.0) AS BIGINT)) AS DOUBLE) / CAST(count(*) AS DOUBLE)"
+
+
 # Observed blend with the default weights, added left to right.
 _BLEND = (
     "(CAST(review_taste AS DOUBLE) * CAST(0.25 AS DOUBLE) + CAST(review_appearance AS DOUBLE) * CAST(0.10 AS DOUBLE)"
@@ -107,11 +113,11 @@ FROM current_reviews GROUP BY beer_style
 
 BREWERY_LEADERBOARD = f"""
 WITH {_CURRENT}, s AS (
-  SELECT brewery_id, count(*) AS n_reviews, avg({_BLEND}) AS mean_blend
+  SELECT brewery_id, count(*) AS n_reviews, avg({_BLEND}) AS mean_blend, {_key(_BLEND)} AS k
   FROM current_reviews GROUP BY brewery_id HAVING count(*) >= 50
 )
 SELECT s.brewery_id, b.brewery_name, s.n_reviews, s.mean_blend,
-       CAST(row_number() OVER (ORDER BY s.mean_blend DESC, s.n_reviews DESC, s.brewery_id) AS INTEGER) AS rank
+       CAST(row_number() OVER (ORDER BY s.k DESC, s.n_reviews DESC, s.brewery_id) AS INTEGER) AS rank
 FROM s LEFT JOIN breweries b ON b.brewery_id = s.brewery_id
 """
 
@@ -165,10 +171,10 @@ FROM pairs GROUP BY criterion_a, criterion_b
 
 TOP_BEERS_PER_STYLE = f"""
 WITH {_CURRENT}, s AS (
-  SELECT beer_style, beer_beerid, count(*) AS n_reviews, avg({_BLEND}) AS mean_blend
+  SELECT beer_style, beer_beerid, count(*) AS n_reviews, avg({_BLEND}) AS mean_blend, {_key(_BLEND)} AS k
   FROM current_reviews GROUP BY beer_style, beer_beerid HAVING count(*) >= 10
 ), r AS (
-  SELECT *, row_number() OVER (PARTITION BY beer_style ORDER BY mean_blend DESC, n_reviews DESC, beer_beerid) AS position
+  SELECT *, row_number() OVER (PARTITION BY beer_style ORDER BY k DESC, n_reviews DESC, beer_beerid) AS position
   FROM s
 )
 SELECT beer_style, CAST(position AS INTEGER) AS position, beer_beerid, n_reviews, mean_blend FROM r WHERE position <= 10
@@ -191,6 +197,11 @@ SELECT profile_name, n_criteria, CASE WHEN n_weights = n_criteria THEN s END AS
 FROM r
 """
 
+_PROFILE_BLEND = (
+    "(c.review_taste * w.w_taste + c.review_appearance * w.w_appearance + c.review_palate * w.w_palate"
+    " + c.review_aroma * w.w_aroma + c.review_overall * w.w_overall)"
+)
+
 PROFILE_BEER_RANKINGS = f"""
 WITH {_CURRENT}, valid AS (
   SELECT profile_name FROM weight_profiles GROUP BY profile_name
@@ -206,13 +217,12 @@ WITH {_CURRENT}, valid AS (
          coalesce(max(CASE WHEN criterion = 'review_overall' THEN weight END), 0) AS w_overall
   FROM weight_profiles p JOIN valid USING (profile_name) GROUP BY p.profile_name
 ), s AS (
-  SELECT w.profile_name, c.beer_beerid, count(*) AS n_reviews,
-         avg(c.review_taste * w.w_taste + c.review_appearance * w.w_appearance + c.review_palate * w.w_palate
-             + c.review_aroma * w.w_aroma + c.review_overall * w.w_overall) AS mean_blend
+  SELECT w.profile_name, c.beer_beerid, count(*) AS n_reviews, avg({_PROFILE_BLEND}) AS mean_blend,
+         {_key(_PROFILE_BLEND)} AS k
   FROM current_reviews c, w
   GROUP BY w.profile_name, c.beer_beerid HAVING count(*) >= 10
 ), r AS (
-  SELECT *, row_number() OVER (PARTITION BY profile_name ORDER BY mean_blend DESC, n_reviews DESC, beer_beerid) AS position
+  SELECT *, row_number() OVER (PARTITION BY profile_name ORDER BY k DESC, n_reviews DESC, beer_beerid) AS position
   FROM s
 )
 SELECT profile_name, CAST(position AS INTEGER) AS position, beer_beerid, mean_blend FROM r WHERE position <= 10

@@ -135,3 +135,24 @@ def test_presets(spark):
             blend.preset_weights(profiles, name)
     got = {r["profile_name"]: r["reason"] for r in blend.validate_profiles(profiles).collect()}
     assert got == {"p": None, "bad": "unknown_criterion", "nul": "null_weight"}
+
+
+def test_equal_mean_blends_tie_exactly(spark):
+    from blendrec.operators import stats
+
+    # Made-up current reviews: beers 1 and 2 have the same mean blend in exact
+    # arithmetic (3.35 and 3.35 from different rows), beer 3 a higher one.
+    def row(beer, t, a, p, r, o):
+        return (beer, "Stout", t, a, p, r, o)
+
+    rows = [row(1, 3.0, 3.5, 3.0, 4.0, 3.5)] * 3 + [row(2, 2.0, 3.0, 3.5, 4.5, 4.0), row(2, 4.0, 4.0, 2.5, 3.5, 3.0)]
+    rows += [row(2, 3.0, 3.5, 3.0, 4.0, 3.5)] + [row(3, 5.0, 5.0, 5.0, 5.0, 5.0)]
+    df = spark.createDataFrame(
+        rows * 5, "beer_beerid long, beer_style string, review_taste double, review_appearance double, "
+        "review_palate double, review_aroma double, review_overall double"
+    )
+    got = [(r["position"], r["beer_beerid"]) for r in stats.top_beers_per_style(df, k=3, min_reviews=1).orderBy("position").collect()]
+    assert got == [(1, 3), (2, 1), (3, 2)]
+    keys = df.groupBy("beer_beerid").agg(stats.blend_rank_key().alias("k")).collect()
+    by_beer = {r["beer_beerid"]: r["k"] for r in keys}
+    assert by_beer[1] == by_beer[2]
