@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendrec import tables
-from blendrec.operators import als, catalogue, recommend
+from blendrec.operators import als, catalogue, evaluate, recommend
 from blendrec.operators.blend import observed_blend, predicted_blend
 from blendrec.plans import common
 from blendrec.spec import CRITERIA, DEFAULT_WEIGHTS, ITEM, OBSERVED_BLEND, PREDICTED_BLEND, RAW_USER, USER, prediction_col
@@ -102,3 +102,28 @@ def als_parameter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_dictionary_of(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, _, dictionary = trained(spark, data_dir)
     return dictionary.select(RAW_USER, USER)
+
+
+def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the trained catalogue the users' top-ten lists reach, and how
+    concentrated they are on a few beers (share of the top beer, Gini)."""
+    model, training, _, _ = trained(spark, data_dir)
+    lists = catalogue.catalogue_top_k(model, training, CATALOGUE_TOP_K)
+    return evaluate.coverage(lists, training.select(ITEM))
+
+
+def heldout_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean NDCG@5 of users' held-out rankings by predicted blend, for the learned
+    models and for the beer-mean baseline, over the same users."""
+    model, training, test, _ = trained(spark, data_dir)
+    baseline, _ = common.item_mean_scored(spark, data_dir)
+    rows = None
+    for name, scored in (("als", model.transform(test)), ("beer_mean", baseline)):
+        per_user = evaluate.ndcg_at_k(scored, HELDOUT_TOP_N)
+        part = per_user.agg(
+            F.lit(name).alias("scorer"),
+            F.count("*").alias("n_users"),
+            F.avg(f"ndcg_at_{HELDOUT_TOP_N}").alias("mean_ndcg_at_5"),
+        )
+        rows = part if rows is None else rows.unionByName(part)
+    return rows

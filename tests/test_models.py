@@ -127,3 +127,38 @@ def test_block_count_grows_with_rows():
     assert als._num_blocks(10, 8) == 1
     assert als._num_blocks(100_000, 8) == 5
     assert als._num_blocks(10**12, 8) == 16
+
+
+def test_ndcg_matches_a_direct_computation(spark, sf001):
+    from blendrec.operators import evaluate
+
+    scored = q.item_mean_scores(spark, sf001)
+    got = {r["user_id"]: r["ndcg_at_5"] for r in evaluate.ndcg_at_k(scored, 5).collect()}
+    pairs = {}
+    for r in scored.collect():
+        pairs.setdefault(r["user_id"], {}).setdefault(r["beer_id"], (r["predict_combined_rating"], []))[1].append(r["init_combined_rating"])
+    for user, beers in pairs.items():
+        if len(beers) < 2:
+            assert user not in got
+            continue
+        items = [(b, p, sum(g) / len(g)) for b, (p, g) in beers.items()]
+        by_pred = sorted(items, key=lambda x: (-x[1], x[0]))[:5]
+        ideal = sorted(items, key=lambda x: (-x[2], x[0]))[:5]
+        dcg = sum(g / math.log2(i + 2) for i, (_, _, g) in enumerate(by_pred))
+        idcg = sum(g / math.log2(i + 2) for i, (_, _, g) in enumerate(ideal))
+        assert got[user] == pytest.approx(dcg / idcg, rel=1e-9)
+
+
+def test_coverage_matches_a_direct_computation(spark):
+    from blendrec.operators import evaluate
+
+    lists = spark.createDataFrame([(1, 10), (1, 20), (2, 10), (3, 10), (3, 30)], "user_id int, beer_id long")
+    catalogue_beers = spark.createDataFrame([(10,), (20,), (30,), (40,)], "beer_id long")
+    r = evaluate.coverage(lists, catalogue_beers).first()
+    counts = sorted([3, 1, 1, 0])
+    n, total = len(counts), sum(counts)
+    gini = 2 * sum((i + 1) * c for i, c in enumerate(counts)) / (n * total) - (n + 1) / n
+    assert (r["n_users"], r["n_beers"], r["n_recommended_beers"], r["n_slots"]) == (3, 4, 3, 5)
+    assert r["coverage"] == pytest.approx(0.75)
+    assert r["top_beer_share"] == pytest.approx(0.6)
+    assert r["gini"] == pytest.approx(gini)
