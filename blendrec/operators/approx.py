@@ -16,12 +16,14 @@ QUANTILE_ACCURACY = 10_000
 
 
 def distinct_reviewers_per_style(current: DataFrame) -> DataFrame:
+    """Per style: HyperLogLog++ estimate of distinct exact reviewer names."""
     return current.groupBy("beer_style").agg(
         F.approx_count_distinct(RAW_USER, DISTINCT_RSD).alias("est_reviewers")
     )
 
 
 def monthly_active_reviewers(reviews: DataFrame) -> DataFrame:
+    """Per UTC month of writing: estimate of distinct reviewer names over every delivered row."""
     return (
         reviews.where(F.col(RAW_USER).isNotNull())
         .groupBy(utc_month("review_time").alias("month"))
@@ -30,6 +32,7 @@ def monthly_active_reviewers(reviews: DataFrame) -> DataFrame:
 
 
 def rating_quantiles_per_style(current: DataFrame, column: str = "review_overall") -> DataFrame:
+    """Per style: exact review count and approximate quartiles of a rating, each a value that occurs."""
     q = F.percentile_approx(column, [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
     return current.groupBy("beer_style").agg(F.count("*").alias("n"), q.alias("_q")).select(
         "beer_style", "n", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75")
@@ -37,6 +40,7 @@ def rating_quantiles_per_style(current: DataFrame, column: str = "review_overall
 
 
 def distinct_pairs(prepared: DataFrame) -> DataFrame:
+    """Exact row count and estimates of distinct users, beers and (user, beer) pairs."""
     return prepared.agg(
         F.count("*").alias("n_rows"),
         F.approx_count_distinct(USER, DISTINCT_RSD).alias("est_users"),

@@ -47,6 +47,7 @@ def quarantine_rows(flagged: DataFrame) -> DataFrame:
 
 
 def clean_rows(flagged: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows failing no check, with the given columns."""
     return flagged.where(F.size("reasons") == 0).select(*columns)
 
 

@@ -13,10 +13,12 @@ from blendrec.spec import RAW_USER, USER
 
 
 def latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest delivered version of every review."""
     return versions.latest_versions(tables.reviews(spark, data_dir))
 
 
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest versions with all five ratings present."""
     return versions.current_reviews(tables.reviews(spark, data_dir))
 
 

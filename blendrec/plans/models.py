@@ -11,7 +11,7 @@ from blendrec import tables
 from blendrec.operators import als, catalogue, evaluate, recommend
 from blendrec.operators.blend import observed_blend, predicted_blend
 from blendrec.plans import common
-from blendrec.spec import CRITERIA, DEFAULT_WEIGHTS, ITEM, OBSERVED_BLEND, PREDICTED_BLEND, RAW_USER, USER, prediction_col
+from blendrec.spec import CRITERIA, DEFAULT_WEIGHTS, ITEM, OBSERVED_BLEND, PREDICTED_BLEND, USER, prediction_col
 
 _CACHE: dict = {}
 _LOCK = threading.Lock()
@@ -40,21 +40,25 @@ def fit_criterion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User and item factors of all five criteria's models."""
     model, *_ = trained(spark, data_dir)
     return model.factors()
 
 
 def predict_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-criterion predictions for held-out rows whose user and beer were trained."""
     model, _, test, _ = trained(spark, data_dir)
     return model.predict(test).select(USER, ITEM, *[prediction_col(c) for c in CRITERIA])
 
 
 def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out rows scored by all five models with observed and predicted blends."""
     model, _, test, _ = trained(spark, data_dir)
     return model.transform(test)
 
 
 def heldout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of each criterion's predictions and of the predicted blend."""
     model, _, test, _ = trained(spark, data_dir)
     scored = predicted_blend(observed_blend(model.predict(test)))
     return als.rmse_by_target(scored)
@@ -99,11 +103,6 @@ def als_parameter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
-def user_dictionary_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, _, dictionary = trained(spark, data_dir)
-    return dictionary.select(RAW_USER, USER)
-
-
 def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the trained catalogue the users' top-ten lists reach, and how
     concentrated they are on a few beers (share of the top beer, Gini)."""

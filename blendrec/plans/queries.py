@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from blendrec import tables
 from blendrec.operators import blend, prepare, recommend, stats, versions
 from blendrec.plans import common
-from blendrec.spec import CRITERIA, ITEM, OBSERVED_BLEND, PREDICTED_BLEND, RAW_USER, USER, prediction_col
+from blendrec.spec import CRITERIA, ITEM, OBSERVED_BLEND, PREDICTED_BLEND, USER
 
 # Parameters of the example queries.
 EXAMPLE_USER = "northern_hops"
@@ -41,38 +41,47 @@ def review_edit_history(spark: SparkSession, data_dir: str) -> DataFrame:
 # Summaries -----------------------------------------------------------------
 
 def beer_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per beer: reviews, distinct reviewers, mean of each criterion and mean blend over current reviews."""
     return stats.beer_rating_summary(common.current(spark, data_dir))
 
 
 def style_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per style: reviews, beers, mean overall rating, mean blend and mean strength."""
     return stats.style_rating_summary(common.current(spark, data_dir))
 
 
 def brewery_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breweries with at least fifty current reviews ranked by mean blend."""
     return stats.brewery_leaderboard(common.current(spark, data_dir), tables.breweries(spark, data_dir))
 
 
 def reviewer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exact reviewer name: reviews, beers, first and last review time and mean overall rating."""
     return stats.reviewer_activity(common.latest(spark, data_dir))
 
 
 def monthly_review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC month of writing: current reviews, distinct reviewers and mean overall rating."""
     return stats.monthly_review_trend(common.current(spark, data_dir))
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each value of each criterion occurs among current versions."""
     return stats.rating_distribution(common.latest(spark, data_dir))
 
 
 def criteria_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of criteria over current reviews."""
     return stats.criteria_correlation(common.current(spark, data_dir))
 
 
 def top_beers_per_style(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within each style, the ten best beers by mean blend among beers with at least ten reviews."""
     return stats.top_beers_per_style(common.current(spark, data_dir))
 
 
 def validate_weight_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every blend preset: weights present and finite, criteria known."""
     return blend.validate_profiles(tables.weight_profiles(spark, data_dir))
 
 
@@ -91,10 +100,12 @@ def profile_beer_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 # Preparation ---------------------------------------------------------------
 
 def select_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item key, five criteria and reviewer name of every record, renamed for training."""
     return prepare.select_ratings(tables.reviews(spark, data_dir))
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selected rows with a beer, a reviewer and five present ratings."""
     return prepare.drop_incomplete(prepare.select_ratings(tables.reviews(spark, data_dir)))
 
 
@@ -106,26 +117,31 @@ def user_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepared_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared ratings with dense integer user ids."""
     ratings, _ = common.prepared(spark, data_dir)
     return ratings
 
 
 def keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared ratings flagged for training by a keyed hash; repeats of a pair stay together."""
     ratings, _ = common.prepared(spark, data_dir)
     return prepare.keyed_split(ratings)
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared ratings flagged for training by a seeded random draw per row."""
     ratings, _ = common.prepared(spark, data_dir)
     return prepare.random_split(ratings)
 
 
 def count_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct users left after preparation."""
     ratings, _ = common.prepared(spark, data_dir)
     return prepare.count_users(ratings)
 
 
 def interaction_matrix_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and density of the user by beer rating matrix."""
     ratings, _ = common.prepared(spark, data_dir)
     return stats.interaction_matrix_stats(ratings)
 
@@ -160,11 +176,13 @@ def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 # Blends and rankings over the beer-mean scores ------------------------------
 
 def observed_blend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared ratings with the weighted blend of their observed ratings."""
     ratings, _ = common.prepared(spark, data_dir)
     return blend.observed_blend(ratings)
 
 
 def item_mean_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out rows scored by each beer's mean training ratings: an exact popularity baseline."""
     scored, _ = common.item_mean_scored(spark, data_dir)
     return scored
 
@@ -177,6 +195,7 @@ def predicted_blend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User, beer, predicted and observed blend of the beer-mean scores."""
     scored, _ = common.item_mean_scored(spark, data_dir)
     return blend.prediction_report(scored)
 
@@ -196,11 +215,13 @@ def recommend_for_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_for_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scored user's best five beers as parallel lists, best first."""
     scored, _ = common.item_mean_scored(spark, data_dir)
     return recommend.recommend_for_all_users(scored, TOP_N)
 
 
 def collect_user_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scored user's full list of scored beers and scores, best first."""
     scored, _ = common.item_mean_scored(spark, data_dir)
     return recommend.collect_user_items(scored)
 
@@ -211,12 +232,3 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     report = blend.prediction_report(scored)
     order = [F.col(PREDICTED_BLEND).desc(), F.col(USER).asc(), F.col(ITEM).asc(), F.col(OBSERVED_BLEND).asc()]
     return recommend.preview(report, order, PREVIEW_ROWS)
-
-
-def per_criterion_predictions(scored: DataFrame) -> list[DataFrame]:
-    """Split scored rows into one (user, beer, prediction) set per criterion."""
-    return [scored.select(USER, ITEM, prediction_col(c)) for c in CRITERIA]
-
-
-def user_of(dictionary: DataFrame, name: str) -> DataFrame:
-    return dictionary.where(F.col(RAW_USER) == name)

@@ -47,6 +47,7 @@ TRAIN_FRACTION = 0.8
 
 
 def prediction_col(criterion: str) -> str:
+    """Name of a criterion's prediction column."""
     return f"prediction_{criterion}"
 
 

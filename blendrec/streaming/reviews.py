@@ -82,6 +82,7 @@ def start_quarantine(stream: DataFrame, beers: DataFrame, out_dir: str, checkpoi
 
 
 def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Quarantined records, with their reasons, from a validation output folder."""
     return spark.read.parquet(out_dir).where(F.col("status") == "quarantine").select("review_id", "ingested_at", "reasons")
 
 
@@ -185,6 +186,7 @@ class LatestVersions:
 
 
 def start_latest_versions(stream: DataFrame, table: LatestVersions, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start merging the stream into a latest-version table."""
     return _start(stream, checkpoint, trigger, foreach_batch=table.merge)
 
 
@@ -319,6 +321,7 @@ def _max(*values):
 
 
 def start_late_reviews(stream: DataFrame, job: LateReviews, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start flagging late records and counting the rest per day."""
     return _start(stream, checkpoint, trigger, foreach_batch=job.process)
 
 
@@ -360,4 +363,5 @@ class UserDictionary:
 
 
 def start_user_dictionary(stream: DataFrame, job: UserDictionary, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start assigning stable user ids to new reviewer names."""
     return _start(stream, checkpoint, trigger, foreach_batch=job.process)

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from blendrec.operators import als, blend, catalogue, prepare, recommend
-from blendrec.plans import common, models, queries as q
+from blendrec.operators import als, catalogue, prepare
+from blendrec.plans import models, queries as q
 
 
 @pytest.fixture(scope="module")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from blendrec.operators import quality, versions
 from blendrec.sources import schemas
-from blendrec.spec import CRITERIA
 from blendrec.streaming import reviews as rs
 
 T0 = dt.datetime(2024, 1, 10)
