@@ -238,6 +238,7 @@ class LateReviews:
         base = out_dir.rstrip("/")
         self.spark = spark
         self.frontier = BatchLog(spark, f"{base}/frontier", _FRONTIER)
+        self.kept = BatchLog(spark, f"{base}/kept", schemas.REVIEWS)
         self.late = BatchLog(spark, f"{base}/late", _LATE)
         self.seen = BatchLog(spark, f"{base}/seen", _SEEN, partition_by=["month"])
         self.daily = BatchLog(spark, f"{base}/daily", _DAILY)
@@ -247,13 +248,15 @@ class LateReviews:
         return prior[0] if prior else None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("review_id", "review_time", "ingested_at").persist()
+        rows = batch.select(*schemas.REVIEWS.fieldNames()).persist()
         try:
             self._process(rows, batch_id)
         finally:
             rows.unpersist()
 
     def _process(self, rows: DataFrame, batch_id: int) -> None:
+        """Write on-time records (main output), late records (side output),
+        the day counts of on-time records and the new frontier."""
         prev = self._previous(batch_id)
         per_t = rows.groupBy("ingested_at").agg(F.max("review_time").alias("m")).withColumn("d", utc_day("ingested_at"))
         in_day = Window.partitionBy("d").orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, -1)
@@ -274,6 +277,7 @@ class LateReviews:
         flagged = rows.join(marks.select("ingested_at", "watermark"), "ingested_at")
         is_late = F.col("watermark").isNotNull() & (F.col("review_time") < F.col("watermark"))
         self.late.write(flagged.where(is_late).select(*_LATE.fieldNames()), batch_id)
+        self.kept.write(flagged.where(~is_late), batch_id)
 
         kept = flagged.where(~is_late).select("review_id", utc_day("review_time").alias("day"))
         kept = kept.withColumn("month", F.trunc("day", "month"))
@@ -307,9 +311,15 @@ class LateReviews:
         self.frontier.write(self.spark.createDataFrame([(top, max_before, max_at)], _FRONTIER), batch_id)
 
     def late_rows(self) -> DataFrame:
+        """Records that arrived behind the watermark, with the watermark they missed."""
         return self.late.read().select(*_LATE.fieldNames())
 
+    def on_time_rows(self) -> DataFrame:
+        """Records that arrived in time, all columns."""
+        return self.kept.read().select(*schemas.REVIEWS.fieldNames())
+
     def daily_counts(self) -> DataFrame:
+        """Per UTC day of writing: distinct reviews and rows among on-time records."""
         return self.daily.read().groupBy("day").agg(
             F.sum("d_reviews").cast("long").alias("n_reviews"), F.sum("d_rows").cast("long").alias("n_rows")
         )

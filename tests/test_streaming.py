@@ -101,6 +101,8 @@ def test_late_reviews_and_daily_counts(spark, tmp_path, drops, all_rows):
     _run(spark, tmp_path, drops, lambda s, c: rs.start_late_reviews(s, job, c))
     late = job.late_rows().collect()
     assert [r["review_id"] for r in late] == [4]
+    assert job.on_time_rows().count() + len(late) == all_rows.count()
+    assert _rows(job.on_time_rows()) == _rows(all_rows.where("review_id <> 4"))
     assert late[0]["watermark"] == T0 + dt.timedelta(hours=2) - dt.timedelta(days=0.1) - dt.timedelta(days=3)
     counts = {r["day"]: (r["n_reviews"], r["n_rows"]) for r in job.daily_counts().collect()}
     assert sum(n for _, n in counts.values()) == all_rows.count() - 1
