@@ -8,9 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blendrec import tables
+from blendrec import session, tables
 from blendrec.operators import blend, prepare, recommend, stats, versions
-from blendrec.plans import common
+from blendrec.plans import common, jobs
+from blendrec.sources import files, schemas
 from blendrec.spec import CRITERIA, ITEM, OBSERVED_BLEND, PREDICTED_BLEND, USER
 
 # Parameters of the example queries.
@@ -110,10 +111,13 @@ def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviewer name -> dense user id, with each name's number of prepared ratings."""
-    complete = prepare.drop_incomplete(prepare.select_ratings(tables.reviews(spark, data_dir)))
-    _, dictionary = prepare.encode_users(complete)
-    return prepare.user_dictionary_with_counts(complete, dictionary)
+    """Reviewer name -> dense user id, as stored beside the prepared ratings by the
+    preparation job, with each name's number of prepared ratings."""
+    out = session.run_dir(spark, "dictionary")
+    ratings = jobs.prepare_ratings(spark, f"{data_dir.rstrip('/')}/beer_reviews.parquet", out)
+    dictionary = files.read_dataset(spark, f"{out}/dictionary", schemas.DICTIONARY)
+    counts = ratings.groupBy(USER).agg(F.count("*").alias("n_ratings"))
+    return dictionary.join(counts, USER).select("review_profilename", USER, "n_ratings")
 
 
 def prepared_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
