@@ -7,16 +7,23 @@ goes under the shared folder the cluster names in ``spark.checkpoint.dir``
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises if none is configured."""
+    """The cluster's shared checkpoint folder.
+
+    On a cluster it must be configured. A local session without one (all
+    executors on this machine) gets a fresh scratch folder of its own.
+    """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
+    if not configured and spark.sparkContext.master.startswith("local"):
+        configured = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     if not configured:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or call "
