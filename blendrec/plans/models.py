@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +15,14 @@ from blendrec.plans import common
 from blendrec.spec import CRITERIA, DEFAULT_WEIGHTS, ITEM, OBSERVED_BLEND, PREDICTED_BLEND, USER, prediction_col
 
 _CACHE: dict = {}
+_KEY_LOCKS: dict = {}
 _LOCK = threading.Lock()
 
 HELDOUT_TOP_N = 5
 CATALOGUE_TOP_K = 10
 GRID = [(0.01, 5), (0.01, 10), (0.1, 5), (0.1, 10)]
+# Settings trained at the same time; each already runs its five fits side by side.
+GRID_PARALLELISM = 2
 
 
 def trained(spark: SparkSession, data_dir: str, params: als.ALSParams = als.ALSParams()):
@@ -26,6 +30,9 @@ def trained(spark: SparkSession, data_dir: str, params: als.ALSParams = als.ALSP
     application, data folder and parameters: five fits are the dominant cost."""
     key = (spark.sparkContext.applicationId, data_dir, params)
     with _LOCK:
+        key_lock = _KEY_LOCKS.setdefault(key, threading.Lock())
+    # One lock per key: different settings train side by side, the same one once.
+    with key_lock:
         if key not in _CACHE:
             training, test, dictionary = common.keyed(spark, data_dir)
             model = als.MultiCriteriaALS(DEFAULT_WEIGHTS, params).fit(training)
@@ -85,9 +92,11 @@ def catalogue_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_parameter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out blend RMSE for each (regularisation, iterations) setting, next to the
     RMSE of always predicting the training mean of the observed blend."""
+    settings = [als.ALSParams(max_iter=iters, reg_param=reg) for reg, iters in GRID]
+    with ThreadPoolExecutor(max_workers=GRID_PARALLELISM) as pool:
+        fitted = list(pool.map(lambda p: trained(spark, data_dir, p), settings))
     rows = None
-    for reg, iters in GRID:
-        model, training, test, _ = trained(spark, data_dir, als.ALSParams(max_iter=iters, reg_param=reg))
+    for (reg, iters), (model, training, test, _) in zip(GRID, fitted):
         scored = model.transform(test)
         # The baseline is one number: the mean observed blend of the training rows.
         mean_train = observed_blend(training).agg(F.avg(OBSERVED_BLEND)).first()[0]
