@@ -18,7 +18,7 @@ from blendrec.operators import quality, versions
 from blendrec.operators.ordering import global_position
 from blendrec.sources import schemas
 from blendrec.spec import CRITERIA, DEFAULT_WEIGHTS, RAW_ITEM, RAW_USER
-from blendrec.streaming.batch_log import BatchLog
+from blendrec.streaming.batch_log import BatchLog, KeyedBatchLog
 
 LATE_AFTER = "3 days"
 LATE_AFTER_US = 3 * 24 * 3600 * 1_000_000
@@ -240,7 +240,7 @@ class LateReviews:
         self.frontier = BatchLog(spark, f"{base}/frontier", _FRONTIER)
         self.kept = BatchLog(spark, f"{base}/kept", schemas.REVIEWS)
         self.late = BatchLog(spark, f"{base}/late", _LATE)
-        self.seen = BatchLog(spark, f"{base}/seen", _SEEN, partition_by=["month"])
+        self.seen = KeyedBatchLog(spark, f"{base}/seen", _SEEN, key="month")
         self.daily = BatchLog(spark, f"{base}/daily", _DAILY)
 
     def _previous(self, batch_id: int):
@@ -283,7 +283,7 @@ class LateReviews:
         kept = kept.withColumn("month", F.trunc("day", "month"))
         # Earlier reviews are read only for the months this batch touches.
         months_here = [r[0] for r in kept.select("month").distinct().collect()]
-        earlier = self.seen.read_before(batch_id).where(F.col("month").isin(months_here)).select("review_id", "day")
+        earlier = self.seen.read_before(batch_id, months_here).select("review_id", "day")
         fresh = kept.distinct().join(earlier, ["review_id", "day"], "left_anti")
         self.seen.write(fresh, batch_id)
         per_day_rows = kept.groupBy("day").agg(F.count("*").alias("d_rows"))
