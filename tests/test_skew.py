@@ -6,6 +6,7 @@ from blendrec.operators import prepare, recommend
 
 
 def _skewed(spark):
+    # Made-up scores for the test; user 0 holds a third of the rows.
     rng = random.Random(7)
     rows = []
     for i in range(3000):
