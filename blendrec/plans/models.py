@@ -27,7 +27,8 @@ GRID_PARALLELISM = 2
 
 def trained(spark: SparkSession, data_dir: str, params: als.ALSParams = als.ALSParams()):
     """(model, training, test, dictionary) for the keyed split, fitted once per
-    application, data folder and parameters: five fits are the dominant cost."""
+    application, data folder and parameters: five fits are the dominant cost.
+    Data folders are treated as immutable snapshots."""
     key = (spark.sparkContext.applicationId, data_dir, params)
     with _LOCK:
         key_lock = _KEY_LOCKS.setdefault(key, threading.Lock())

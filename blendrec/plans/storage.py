@@ -73,7 +73,7 @@ def daily_partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     complete = complete_reviews(tables.reviews(spark, data_dir))
     name, path = _table_name(spark)
-    catalog.create_partitioned_table(complete.limit(0), name, ["load_date"], path)
+    catalog.create_empty_partitioned_table(spark, name, complete.schema, ["load_date"], path)
     catalog.overwrite_partitions(complete, name)
     first_day, last_day = complete.agg(F.min("load_date"), F.max("load_date")).first()
     for day in (last_day, first_day):

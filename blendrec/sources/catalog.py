@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
@@ -37,6 +38,13 @@ def create_partitioned_table(df: DataFrame, name: str, partition_by: Sequence[st
     return df.sparkSession.table(name)
 
 
+def create_empty_partitioned_table(spark: SparkSession, name: str, schema: T.StructType, partition_by: Sequence[str], path: str) -> None:
+    """Create an empty Parquet catalog table at ``path``, partitioned by the given columns."""
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parts = ", ".join(f"`{c}`" for c in partition_by)
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({parts}) LOCATION '{path}'")
+
+
 def overwrite_partitions(df: DataFrame, name: str) -> None:
     """Replace exactly the partitions of ``name`` that ``df`` has rows for.
 
