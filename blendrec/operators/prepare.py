@@ -68,12 +68,6 @@ def prepare(reviews: DataFrame, criteria: tuple[str, ...] = CRITERIA) -> tuple[D
     return encode_users(drop_incomplete(select_ratings(reviews, criteria=criteria), criteria))
 
 
-def user_dictionary_with_counts(complete: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """The dictionary plus each name's number of prepared ratings, repeats included."""
-    counts = complete.groupBy(F.col(USER).alias(RAW_USER)).agg(F.count("*").alias("n_ratings"))
-    return dictionary.join(counts, RAW_USER).select(RAW_USER, USER, "n_ratings")
-
-
 def keyed_split(ratings: DataFrame, seed: int = SEED, fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Add ``is_training`` from a keyed hash of (seed, user_id, beer_id).
 

@@ -156,3 +156,39 @@ def test_equal_mean_blends_tie_exactly(spark):
     keys = df.groupBy("beer_beerid").agg(stats.blend_rank_key().alias("k")).collect()
     by_beer = {r["beer_beerid"]: r["k"] for r in keys}
     assert by_beer[1] == by_beer[2]
+
+
+def test_serving_requests_edge_cases(spark, scored):
+    from blendrec.operators import quality
+
+    dictionary = spark.createDataFrame([("ann", 0), ("bob", 1), ("cy", 2), ("dee", 7)], "review_profilename string, user_id int")
+    # Made-up queued requests: a repeat, a trailing space, a null name, bad sizes
+    # and a known reviewer without scored pairs.
+    requests = spark.createDataFrame(
+        [
+            (1, "ann", 2),
+            (2, "ann", 2),
+            (3, "bob", 10),
+            (4, "ann ", 2),
+            (5, None, 2),
+            (6, "cy", 0),
+            (7, "cy", None),
+            (8, "cy", -3),
+            (9, "dee", 5),
+            (10, "zed", 1),
+        ],
+        "request_id long, review_profilename string, num_items int",
+    )
+    got = {}
+    for r in recommend.serve_requests(requests, dictionary, scored).collect():
+        got.setdefault(r["request_id"], []).append((r["position"], r["beer_id"]))
+    assert {k: sorted(v) for k, v in got.items()} == {
+        1: [(1, 10), (2, 30)],
+        2: [(1, 10), (2, 30)],
+        3: [(1, 20), (2, 10), (3, 30)],
+    }
+    status = {r["request_id"]: (r["status"], r["n_candidates"]) for r in quality.classify_requests(requests, dictionary, scored).collect()}
+    assert status == {
+        1: ("ok", 3), 2: ("ok", 3), 3: ("ok", 3), 4: ("unknown_name", 0), 5: ("null_name", 0),
+        6: ("bad_num_items", 1), 7: ("bad_num_items", 1), 8: ("bad_num_items", 1), 9: ("no_scored_pairs", 0), 10: ("unknown_name", 0),
+    }
