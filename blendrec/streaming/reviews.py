@@ -148,26 +148,37 @@ class LatestVersions:
         if not touched:
             return
         stored = self.current().where(F.col("bucket").isin(touched))
-        if not self.deltas.committed(batch_id):
-            old = stored.select("review_id", F.col("ingested_at").alias("_old_at"), *[F.col(c).alias(f"_old_{c}") for c in (RAW_ITEM, *CRITERIA)])
-            paired = incoming.join(old, "review_id", "left")
-            newer = paired.where(F.col("_old_at").isNull() | (F.col("ingested_at") > F.col("_old_at")))
-            superseded = newer.where(F.col("_old_at").isNotNull()).select(
-                *[F.col(f"_old_{c}").alias(c) for c in (RAW_ITEM, *CRITERIA)]
-            )
-            delta = _contribution(newer, 1).unionByName(_contribution(superseded, -1))
-            delta = delta.groupBy(RAW_ITEM).agg(*[F.sum(c).alias(c) for c in ("d_reviews", "d_overall", "d_blend")])
-            self.deltas.write(delta, batch_id)
-        cols = [*schemas.REVIEWS.fieldNames(), "bucket"]
-        merged = versions.latest_versions(stored.select(*cols).unionByName(incoming.select(*cols)))
-        # Cut the lineage to the files about to be replaced before overwriting them.
-        merged = merged.checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.target)
+        old = stored.select(
+            "review_id", F.col("ingested_at").alias("_old_at"), *[F.col(c).alias(f"_old_{c}") for c in (RAW_ITEM, *CRITERIA)]
         )
+        paired = incoming.join(old, "review_id", "left")
+        # Only versions newer than the stored one change anything; copies and
+        # older versions are dropped here, so their buckets are not rewritten.
+        newer = paired.where(F.col("_old_at").isNull() | (F.col("ingested_at") > F.col("_old_at"))).persist()
+        try:
+            if not self.deltas.committed(batch_id):
+                superseded = newer.where(F.col("_old_at").isNotNull()).select(
+                    *[F.col(f"_old_{c}").alias(c) for c in (RAW_ITEM, *CRITERIA)]
+                )
+                delta = _contribution(newer, 1).unionByName(_contribution(superseded, -1))
+                delta = delta.groupBy(RAW_ITEM).agg(*[F.sum(c).alias(c) for c in ("d_reviews", "d_overall", "d_blend")])
+                self.deltas.write(delta, batch_id)
+            changed = [r[0] for r in newer.select("bucket").distinct().collect()]
+            if not changed:
+                return
+            cols = [*schemas.REVIEWS.fieldNames(), "bucket"]
+            kept = stored.where(F.col("bucket").isin(changed)).join(newer.select("review_id"), "review_id", "left_anti")
+            merged = kept.select(*cols).unionByName(newer.select(*cols))
+            # Cut the lineage to the files about to be replaced before overwriting them.
+            merged = merged.checkpoint(eager=True)
+            (
+                merged.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("bucket")
+                .parquet(self.target)
+            )
+        finally:
+            newer.unpersist()
 
     def table(self) -> DataFrame:
         return self.current().select(*schemas.REVIEWS.fieldNames())
