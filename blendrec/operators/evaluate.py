@@ -70,3 +70,31 @@ def coverage(recommended: DataFrame, catalogue: DataFrame) -> DataFrame:
         F.when(slots > 0, F.col("_max") / slots).alias("top_beer_share"),
         gini.alias("gini"),
     )
+
+
+# Reviewer activity bands by number of training ratings: lower bounds, in order.
+ACTIVITY_BANDS = ((1, "1-4"), (5, "5-19"), (20, "20-99"), (100, "100+"))
+
+
+def rmse_by_activity(scored: DataFrame, training: DataFrame) -> DataFrame:
+    """Held-out blend error per reviewer activity band (training ratings per user).
+
+    Per-user training counts are one small aggregate joined to the scored
+    rows; each band reports its users, rows and the RMSE of the predicted
+    against the observed blend.
+    """
+    activity = training.groupBy(USER).agg(F.count("*").alias("_n_train"))
+    band = F.lit(None).cast("string")
+    for low, name in ACTIVITY_BANDS:
+        band = F.when(F.col("_n_train") >= F.lit(low), F.lit(name)).otherwise(band)
+    err = F.col(PREDICTED_BLEND) - F.col(OBSERVED_BLEND)
+    return (
+        scored.join(activity, USER)
+        .withColumn("activity", band)
+        .groupBy("activity")
+        .agg(
+            F.countDistinct(USER).alias("n_users"),
+            F.count("*").alias("n_rows"),
+            F.sqrt(F.avg(err * err)).alias("rmse_blend"),
+        )
+    )

@@ -136,3 +136,15 @@ def heldout_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         rows = part if rows is None else rows.unionByName(part)
     return rows
+
+
+def heldout_rmse_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out blend RMSE by reviewer activity band, for the learned models and the
+    beer-mean baseline, to show where learning beats popularity."""
+    model, training, test, _ = trained(spark, data_dir)
+    baseline, _ = common.item_mean_scored(spark, data_dir)
+    rows = None
+    for name, scored in (("als", model.transform(test)), ("beer_mean", baseline)):
+        part = evaluate.rmse_by_activity(scored, training).select(F.lit(name).alias("scorer"), "*")
+        rows = part if rows is None else rows.unionByName(part)
+    return rows

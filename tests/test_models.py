@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blendrec.operators import als, catalogue, prepare
-from blendrec.plans import models, queries as q
+from blendrec.plans import common, models, queries as q
 
 
 @pytest.fixture(scope="module")
@@ -162,3 +162,29 @@ def test_coverage_matches_a_direct_computation(spark):
     assert r["coverage"] == pytest.approx(0.75)
     assert r["top_beer_share"] == pytest.approx(0.6)
     assert r["gini"] == pytest.approx(gini)
+
+
+def test_rmse_by_activity_matches_a_direct_computation(spark, sf001):
+    from blendrec.operators import evaluate
+
+    training, _, _ = common.keyed(spark, sf001)
+    scored = q.item_mean_scores(spark, sf001)
+    got = {r["activity"]: r for r in evaluate.rmse_by_activity(scored, training).collect()}
+    counts = {}
+    for r in training.select("user_id").collect():
+        counts[r[0]] = counts.get(r[0], 0) + 1
+
+    def band(n):
+        return "100+" if n >= 100 else "20-99" if n >= 20 else "5-19" if n >= 5 else "1-4"
+
+    errs, users = {}, {}
+    for r in scored.collect():
+        b = band(counts[r["user_id"]])
+        errs.setdefault(b, []).append((r["predict_combined_rating"] - r["init_combined_rating"]) ** 2)
+        users.setdefault(b, set()).add(r["user_id"])
+    assert set(got) == set(errs)
+    for b, e in errs.items():
+        assert got[b]["n_rows"] == len(e)
+        assert got[b]["n_users"] == len(users[b])
+        assert got[b]["rmse_blend"] == pytest.approx(math.sqrt(sum(e) / len(e)), rel=1e-9)
+
