@@ -54,10 +54,11 @@ def heavy_hitters(reviews: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counting every beer with a partially aggregated group-by is exact and cheap
     (one small row per beer leaves each task), so the reported counts carry
-    no sketch error; only the total is a separate one-number action.
+    no sketch error. The per-beer counts are checkpointed, and the total is
+    summed from them, so the raw rows are read once.
     """
-    total = reviews.count()
-    counts = reviews.groupBy(RAW_ITEM).agg(F.count("*").alias("est_rows"))
+    counts = reviews.groupBy(RAW_ITEM).agg(F.count("*").alias("est_rows")).checkpoint(eager=True)
+    total = counts.agg(F.sum("est_rows")).first()[0] or 0
     return counts.where(F.col("est_rows") >= F.lit(share * total)).select(
         RAW_ITEM, "est_rows", F.lit(total).cast("long").alias("n_total")
     )
