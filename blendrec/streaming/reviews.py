@@ -348,6 +348,8 @@ def start_late_reviews(stream: DataFrame, job: LateReviews, checkpoint: str, tri
 
 # Incremental user dictionary ---------------------------------------------------
 
+_NEXT = T.StructType([T.StructField("next_code", T.LongType())])
+
 _DICT = T.StructType(
     [
         T.StructField(RAW_USER, T.StringType()),
@@ -363,14 +365,20 @@ class UserDictionary:
     Earlier codes never change."""
 
     def __init__(self, spark: SparkSession, out_dir: str):
+        base = out_dir.rstrip("/")
         self.spark = spark
-        self.log = BatchLog(spark, out_dir, _DICT)
+        self.log = BatchLog(spark, f"{base}/names", _DICT)
+        self.counter = BatchLog(spark, f"{base}/next_code", _NEXT)
+
+    def _next_code(self, batch_id: int) -> int:
+        prior = self.counter.read_before(batch_id).orderBy(F.col("batch_id").desc()).limit(1).collect()
+        return prior[0]["next_code"] if prior else 0
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         kept = complete_rows(batch)
         firsts = kept.groupBy(RAW_USER).agg(F.min(F.struct("ingested_at", "review_id")).alias("_first"))
         known = self.log.read_before(batch_id)
-        taken = known.count()
+        taken = self._next_code(batch_id)
         new = firsts.join(known.select(RAW_USER), RAW_USER, "left_anti")
         order = [F.col("_first.ingested_at").asc(), F.col("_first.review_id").asc(), F.col(RAW_USER).asc()]
         numbered = global_position(new, order, "_code", start=taken)
@@ -378,6 +386,8 @@ class UserDictionary:
             numbered.select(RAW_USER, F.col("_code").cast("int").alias("user_id"), F.col("_first.ingested_at").alias("first_ingested_at")),
             batch_id,
         )
+        added = numbered.count()
+        self.counter.write(self.spark.createDataFrame([(taken + added,)], _NEXT), batch_id)
 
     def table(self) -> DataFrame:
         return self.log.read().select(*_DICT.fieldNames())
