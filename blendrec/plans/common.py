@@ -7,23 +7,36 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blendrec import tables
+from blendrec import session, tables
+from blendrec.functions import all_given
 from blendrec.operators import blend, prepare, versions
-from blendrec.spec import RAW_USER, USER
+from blendrec.spec import CRITERIA, RAW_USER, USER
+
+_LOCK = threading.Lock()
+_LATEST: dict = {}
+_PREPARED: dict = {}
 
 
 def latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest delivered version of every review."""
-    return versions.latest_versions(tables.reviews(spark, data_dir))
+    """The latest delivered version of every review.
+
+    Many summaries start here, so the versions are resolved once per
+    application and data folder and written as Parquet to the shared folder:
+    later queries read only the columns they use, with filters pushed down,
+    instead of shuffling the raw drop again.
+    """
+    key = (spark.sparkContext.applicationId, data_dir)
+    with _LOCK:
+        if key not in _LATEST:
+            path = session.run_dir(spark, "latest-versions")
+            versions.latest_versions(tables.reviews(spark, data_dir)).write.parquet(path)
+            _LATEST[key] = path
+    return spark.read.parquet(_LATEST[key])
 
 
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest versions with all five ratings present."""
-    return versions.current_reviews(tables.reviews(spark, data_dir))
-
-
-_PREPARED: dict = {}
-_LOCK = threading.Lock()
+    return latest(spark, data_dir).where(all_given(CRITERIA))
 
 
 def prepared(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
