@@ -10,8 +10,8 @@ joins in all and the dot products are built-in array expressions.
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -28,6 +28,8 @@ from blendrec.spec import (
     CRITERIA,
     DEFAULT_WEIGHTS,
     ITEM,
+    OBSERVED_BLEND,
+    PREDICTED_BLEND,
     SEED,
     USER,
     prediction_col,
@@ -213,8 +215,6 @@ def fit_criterion(training: DataFrame, rating: str, params: ALSParams = ALSParam
 def rmse_by_target(scored: DataFrame, criteria: Sequence[str] = CRITERIA) -> DataFrame:
     """RMSE of each criterion's prediction against its rating, and of the predicted
     blend against the observed blend, over the same scored rows."""
-    from blendrec.spec import OBSERVED_BLEND, PREDICTED_BLEND
-
     targets = [(c, F.col(prediction_col(c)).cast("double"), F.col(c)) for c in criteria]
     targets.append(("blend", F.col(PREDICTED_BLEND), F.col(OBSERVED_BLEND)))
     aggs = [F.count("*").alias("n_rows")]
