@@ -242,7 +242,7 @@ class LateReviews:
     where batches start or end. Across batches only the frontier is kept: the
     last arrival time seen, the greatest writing time before it and the
     greatest at it. Within a batch the running maximum is a two-level scan,
-    per arrival day and then across the batch's few days.
+    per arrival hour and then across the batch's hours.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str):
@@ -269,21 +269,22 @@ class LateReviews:
         """Write on-time records (main output), late records (side output),
         the day counts of on-time records and the new frontier."""
         prev = self._previous(batch_id)
-        per_t = rows.groupBy("ingested_at").agg(F.max("review_time").alias("m")).withColumn("d", utc_day("ingested_at"))
-        in_day = Window.partitionBy("d").orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, -1)
-        per_t = per_t.withColumn("before_in_day", F.max("m").over(in_day))
-        # One row per arrival day in this batch.
-        days = per_t.groupBy("d").agg(F.max("m").alias("dm"))
+        arrival_hour = F.floor(F.unix_micros("ingested_at") / F.lit(3600 * 1_000_000)).cast("long")
+        per_t = rows.groupBy("ingested_at").agg(F.max("review_time").alias("m")).withColumn("d", arrival_hour)
+        in_hour = Window.partitionBy("d").orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, -1)
+        per_t = per_t.withColumn("before_in_hour", F.max("m").over(in_hour))
+        # One row per arrival hour in this batch.
+        hours = per_t.groupBy("d").agg(F.max("m").alias("dm"))
         across = Window.orderBy("d").rowsBetween(Window.unboundedPreceding, -1)
-        days = days.withColumn("before_day", F.max("dm").over(across)).select("d", "before_day")
-        per_t = per_t.join(F.broadcast(days), "d")
+        hours = hours.withColumn("before_hour", F.max("dm").over(across)).select("d", "before_hour")
+        per_t = per_t.join(F.broadcast(hours), "d")
         if prev is not None and prev["frontier_at"] is not None:
             f_at = F.lit(prev["frontier_at"]).cast("timestamp")
             below_all = F.greatest(F.lit(prev["max_before"]).cast("timestamp"), F.lit(prev["max_at"]).cast("timestamp"))
             below = F.when(F.col("ingested_at") > f_at, below_all).otherwise(F.lit(prev["max_before"]).cast("timestamp"))
         else:
             below = F.lit(None).cast("timestamp")
-        base = F.greatest(F.col("before_in_day"), F.col("before_day"), below)
+        base = F.greatest(F.col("before_in_hour"), F.col("before_hour"), below)
         marks = per_t.select("ingested_at", "m", F.timestamp_micros(F.unix_micros(base) - F.lit(LATE_AFTER_US)).alias("watermark"))
         flagged = rows.join(marks.select("ingested_at", "watermark"), "ingested_at")
         is_late = F.col("watermark").isNotNull() & (F.col("review_time") < F.col("watermark"))
