@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blendrec.llm import decontamination, packing, token_files, tokens
+from blendrec.llm import decontamination, license_scan, packing, quality_model, quality_rules, secret_scan, token_files, tokens
 from blendrec.tables import read_table
 
 
@@ -28,3 +28,42 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, read them back and sum up each document."""
     folder = token_files.output_folder(spark)
     return token_files.document_digests(token_files.write_tokens(read_table(spark, data_dir, "documents"), folder, tokens.vocabulary_path()))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which credentials does each document hold, and where?"""
+    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    kinds = [p.kind for p in secret_scan.PATTERNS]
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    base = F.filter("secrets", lambda s: s["kind"].isin(kinds))
+    return found.select(
+        "doc_id",
+        *(count(k).alias(f"n_{k}") for k in kinds),
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good is each document's text, judged by a model of the labelled ones?"""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    model = quality_model.fit(docs, labels.where(~quality_model.held_out(F.col("doc_id"))))
+    scored = quality_model.score(docs, model, keep=["doc_id"])
+    return scored.select("doc_id", quality_model.held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents pass the quality rules? Texts labelled good are the trusted corpus."""
+    trusted = read_table(spark, data_dir, "labels").where("quality = 1")
+    return quality_rules.apply_rules(read_table(spark, data_dir, "documents"), trusted, keep=["doc_id"])
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which license notices does each document carry?"""
+    found = license_scan.find_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.size("licenses").cast("long").alias("n_licenses"), F.array_sort(F.array_distinct("licenses.license")).alias("license_ids"), "licenses")
