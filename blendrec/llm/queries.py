@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blendrec.llm import decontamination, license_scan, packing, quality_model, quality_rules, secret_scan, token_files, tokens
+from blendrec.llm import byte_dedup, decontamination, license_scan, packing, passage_dedup, quality_model, quality_rules, secret_scan, token_files, tokens
 from blendrec.tables import read_table
 
 
@@ -67,3 +67,15 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which license notices does each document carry?"""
     found = license_scan.find_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", F.size("licenses").cast("long").alias("n_licenses"), F.array_sort(F.array_distinct("licenses.license")).alias("license_ids"), "licenses")
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without byte strings that occur earlier in the corpus?"""
+    cleaned = byte_dedup.remove_repeated_bytes(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages that an earlier document has?"""
+    cleaned = passage_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
