@@ -188,5 +188,5 @@ def covered(matches: str):
 
 def remove_leaked(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The documents, unchanged, that contain no benchmark passage."""
-    found = find_leaks(docs.withColumn("_row", F.struct(*(f"`{c}`" for c in docs.columns))), benchmark, window, keep=["_row"])
-    return found.where("n_hit = 0").select("_row.*")
+    rows = docs.select("text", F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("_row"))
+    return find_leaks(rows, benchmark, window, keep=["_row"]).where("n_hit = 0").select("_row.*")

@@ -126,3 +126,9 @@ def score(docs: DataFrame, model: QualityModel, keep: list[str] | None = None) -
 def held_out(doc_id: Column) -> Column:
     """Documents whose labels are kept for testing: a third, by a checksum of the id."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def remove_poor(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """The documents, unchanged, whose text the model takes for good."""
+    rows = docs.select("text", F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("_row"))
+    return score(rows, model, keep=["_row"]).where("predicted = 1").select("_row.*")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blendrec.llm import byte_dedup, decontamination, license_scan, packing, passage_dedup, quality_model, quality_rules, secret_scan, token_files, tokens
+from blendrec.llm import byte_dedup, decontamination, license_scan, near_duplicates, packing, passage_dedup, quality_model, quality_rules, secret_scan, token_files, tokens
 from blendrec.tables import read_table
 
 
@@ -79,3 +79,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages that an earlier document has?"""
     cleaned = passage_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are near copies of each other?"""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))

@@ -151,7 +151,7 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def redact(docs: DataFrame, mark: str = "[SECRET]", text: str = "text") -> DataFrame:
     """Replace every credential in the texts by ``mark``; overlapping ones by a single mark."""
-    found = find_secrets(docs.withColumn("_row", F.struct(*(f"`{c}`" for c in docs.columns))), text)
+    found = find_secrets(docs.select(f"`{text}`", F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("_row")), text)
     whole = F.col(f"`{text}`")
     cut = F.aggregate(
         "secrets",
