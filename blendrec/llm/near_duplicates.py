@@ -27,11 +27,11 @@ PERCENT = 85
 #: Each size band reaches up to this many times its least size.
 _BAND = 1.5
 #: Sketch words for each shingle that similar sets of a band may differ in.
-_SPREAD = 1.2
+_SPREAD = 1.25
 #: Sketch words of fewer shingles say little about the text and are not looked up.
 _LEAST_IN_WORD = 2
-#: Up to so many texts are compared with all others that share a sketch word.
-_STRAYS = 32
+#: So many texts, at most, are compared with all others that share a sketch word; more, once few texts depend on it.
+_STRAYS = (32, 512)
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
@@ -59,8 +59,8 @@ def most_different(size: int, percent: int = PERCENT) -> int:
     return max(size * 100 // percent - size, size - -(-size * percent // 100))
 
 
-def sketch_keys(own: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, bool]:
-    """Keys on which similar sets meet, and whether more than the sketch words was needed.
+def sketch_keys(own: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, int]:
+    """Keys on which similar sets meet, and how many of them can be left out without losing any.
 
     A set whose sketch has too few telling words, so that a similar set might
     agree in none, also gives its first shingles in order of hash. Two such
@@ -68,8 +68,8 @@ def sketch_keys(own: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, bo
     """
     size = len(own)
     if most_different(size, percent) == 0:
-        return own[:0], False  # only equal sets are similar
-    keys, weak = [], False
+        return own[:0], 0  # only equal sets are similar
+    keys, spare = [], size
     band = int(math.log(size) / math.log(_BAND))
     largest = size * 100 // percent
     for b in {band, int(math.log(largest) / math.log(_BAND))}:
@@ -80,11 +80,11 @@ def sketch_keys(own: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, bo
         filled = np.flatnonzero(counts)
         sketch = np.bitwise_xor.reduceat(own[order], (np.cumsum(counts) - counts)[filled])
         telling = counts[filled] >= _LEAST_IN_WORD
-        weak |= telling.sum() <= most_different(size, percent)
+        spare = min(spare, int(telling.sum()) - most_different(size, percent) - 1)
         keys.append(windows.mixed(sketch[telling] + np.uint64(b + 1) * filled[telling].astype(np.uint64)))
-    if weak:
+    if spare < 0:
         keys.append(windows.mixed(own[: size - -(-size * percent // 100) + 1]))
-    return np.concatenate(keys), weak
+    return np.concatenate(keys), spare
 
 
 def document_sets(docs: DataFrame) -> DataFrame:
@@ -158,58 +158,68 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame
     return ordered.mapInArrow(compare, "a long, b long")
 
 
-def texts_of(nodes: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """(node, text): one document's text for each node."""
+def texts_of(nodes: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """(node, text, spare): one document's text for each node, and how many keys its set can do without."""
     owners = sets.join(nodes, "node").groupBy("node").agg(F.min(id_key(F.col("doc_id"))).alias("id"))
     wanted = docs.select(id_key(F.col("doc_id")).alias("id"), "text").join(owners, "id")
 
     def start():
-        return lambda texts: [[set_hash(s) if len(s) else None for s in shingle_sets(texts)]]
+        def work(texts: list) -> tuple:
+            sets = shingle_sets(texts)
+            return [set_hash(s) if len(s) else None for s in sets], [sketch_keys(s, percent)[1] if len(s) else 0 for s in sets]
+
+        return work
 
     # An id may stand for several texts: take the one that has the set.
-    own = map_texts(wanted, ["node", "text"], [field("_own", "long")], start)
-    return staged(own.where("_own = node").select("node", F.col("text").cast("binary").alias("text")).dropDuplicates(["node"]), "texts")
+    own = map_texts(wanted, ["node", "text"], [field("_own", "long"), field("spare", "int")], start)
+    return staged(own.where("_own = node").select("node", F.col("text").cast("binary").alias("text"), "spare").dropDuplicates(["node"]), "texts")
 
 
 def linked_sets(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, root) for all sets that have a similar, different set.
 
     All sets that share a key are compared with the least of them. Where this
-    doesn't join them all, the strays are compared with every other one. Keys
-    with many strays, such as a passage that many texts quote, go on with the
-    next least set, until no two sets that share a key are left uncompared
-    and unjoined.
+    doesn't join them all, the strays are compared with every other one. A key
+    with many strays, such as a passage that many texts quote, is left out for
+    all sets that have keys to spare: they meet their like on another one. The
+    few others go on, until no similar sets are left unjoined.
     """
     same = Window.partitionBy("key")
     rows = key_rows(docs, percent).repartition("key").withColumn("low", F.min("node").over(same)).withColumn("high", F.max("node").over(same))
     shared = rows.where("low <> high or more is not null")
     members = staged(shared.select("key", F.explode(F.concat(F.array("node"), F.coalesce("more", F.array().cast("array<long>")))).alias("node")).distinct(), "members")
-    texts = texts_of(members.select("node").distinct(), sets, docs)
-    edges = None
+    texts = texts_of(members.select("node").distinct(), sets, docs, percent)
+    stars = members.withColumn("a", F.min("node").over(same)).where("node <> a").select("a", F.col("node").alias("b"))
+    edges = staged(similar_pairs(staged(stars.distinct(), "pairs"), texts, percent), "edges")
+    most, first = _STRAYS[0], True
     while True:
-        stars = members.withColumn("centre", F.min("node").over(same)).where("node <> centre")
-        pairs = stars.select(F.col("centre").alias("a"), F.col("node").alias("b"))
-        if edges is not None:
-            pairs = pairs.unionAll(strays)
-        found = similar_pairs(staged(pairs.distinct(), "pairs"), texts, percent)
-        edges = staged(found if edges is None else edges.unionAll(found), "edges")
-        roots = staged(components(edges), "roots")
+        roots = components(edges)
         rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        centred = rooted.withColumn("centre", F.min(F.struct("node", "root")).over(same))
-        left = centred.where("node <> centre.node")
-        counted = (
-            left.withColumn("stray", F.col("root") != F.col("centre.root"))
+        apart = (
+            rooted.withColumn("centre", F.min(F.struct("node", "root")).over(same))
+            .withColumn("stray", F.col("root") != F.col("centre.root"))
             .withColumn("strays", F.sum(F.col("stray").cast("int")).over(same))
-            .withColumn("apart", F.min("root").over(same) != F.max("root").over(same))
-            .where("apart")
+            .where("strays > 0")
         )
-        open_keys = staged(counted.select("key", "node", "root", "stray", "strays"), "open")
-        few = open_keys.where(F.col("strays") <= _STRAYS)
-        others = few.select("key", F.col("node").alias("b"), F.col("root").alias("other"))
-        strays = few.where("stray").join(others, "key").where("root <> other").select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
-        members = open_keys.where(F.col("strays") > _STRAYS).select("key", "node")
-        if open_keys.isEmpty():
+        apart = staged(apart.select("key", "node", "root", "stray", "strays", (F.col("node") == F.col("centre.node")).alias("central")), "apart")
+        if apart.isEmpty():
+            return roots
+        few = apart.where(F.col("strays") <= most)
+        others = few.where("not central").select("key", F.col("node").alias("b"), F.col("root").alias("other"))
+        pairs = few.where("stray").join(others, "key").where("root <> other").select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
+        many = apart.where(F.col("strays") > most)
+        if first:
+            skipped = many.groupBy("node").agg(F.count("*").alias("skipped")).join(texts.select("node", "spare"), "node")
+            many = many.join(skipped.where("skipped > spare").select("node"), "node", "left_semi")
+        else:
+            many = many.where("not central")
+        members = staged(many.select("key", "node"), "members")
+        centred = members.withColumn("a", F.min("node").over(same)).where("node <> a").select("a", F.col("node").alias("b"))
+        pairs = staged(pairs.unionAll(centred).distinct(), "pairs")
+        if pairs.isEmpty():
             return roots
+        edges = staged(roots.select(F.col("root").alias("a"), F.col("node").alias("b")).unionAll(similar_pairs(pairs, texts, percent)), "edges")
+        most, first = _STRAYS[1], False
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:

@@ -102,6 +102,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -
     # The chosen ids are max_rows at most, give or take the hash's spread.
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
     fitted = rows.repartition(1).mapInPandas(train, "weights binary, ratios binary, bias double").first()
+    if fitted is None:
+        return fit_rows([], np.zeros(0, bool))
     return QualityModel(np.frombuffer(fitted.weights), np.frombuffer(fitted.ratios), fitted.bias)
 
 
