@@ -30,8 +30,10 @@ _BAND = 1.5
 _SPREAD = 1.25
 #: Sketch words of fewer shingles say little about the text and are not looked up.
 _LEAST_IN_WORD = 2
-#: So many texts, at most, are compared with all others that share a sketch word; more, once few texts depend on it.
-_STRAYS = (32, 512)
+#: So many texts, at most, are compared one by one with all others that share a sketch word.
+_STRAYS = 32
+#: Texts of a crowd are compared in blocks of about this many.
+_BLOCK = 512
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
@@ -175,6 +177,53 @@ def texts_of(nodes: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -
     return staged(own.where("_own = node").select("node", F.col("text").cast("binary").alias("text"), "spare").dropDuplicates(["node"]), "texts")
 
 
+def joined_in_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Compare all sets of a block with each other; returns for each the first one that links lead to."""
+    sizes = np.array([len(x) for x in sets])
+    found, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = count[column] > 1
+    row, column = row[shared], np.unique(column[shared], return_inverse=True)[1]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        lo, hi = np.searchsorted(column, [at, at + 4096])
+        has = np.zeros((len(sets), 4096), np.float32)
+        has[row[lo:hi], column[lo:hi] - at] = 1
+        common += has @ has.T
+    linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    np.fill_diagonal(linked, True)
+    label = np.arange(len(sets))
+    while True:
+        least = np.where(linked, label[None, :], len(sets)).min(axis=1)
+        if (least == label).all():
+            return label
+        label = least[least]
+
+
+def crowd_links(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join the similar sets of crowds, whose members have most keys in common with many others.
+
+    Such texts can only be told apart by comparing all of them. Each pair of
+    blocks of a crowd is one group of bounded size.
+    """
+    stars = members.withColumn("a", F.min("node").over(Window.partitionBy("key"))).select("a", F.col("node").alias("b"))
+    crowds = staged(components(stars), "crowds")
+    blocks = crowds.groupBy("root").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.hash("node"), F.col("blocks"))
+    placed = crowds.join(blocks, "root").select("node", "root", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    rows = placed.select("node", "root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).join(texts.select("node", "text"), "node")
+
+    def compare(group: pa.Table) -> pa.Table:
+        nodes = group.column("node").to_numpy()
+        label = joined_in_block(shingle_sets(group.column("text").to_pylist()), percent)
+        apart = label != np.arange(len(label))
+        return pa.table({"a": nodes[label[apart]], "b": nodes[apart]})
+
+    return rows.groupBy("root", "i", "j").applyInArrow(compare, "a long, b long")
+
+
 def linked_sets(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, root) for all sets that have a similar, different set.
 
@@ -182,7 +231,7 @@ def linked_sets(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     doesn't join them all, the strays are compared with every other one. A key
     with many strays, such as a passage that many texts quote, is left out for
     all sets that have keys to spare: they meet their like on another one. The
-    few others go on, until no similar sets are left unjoined.
+    rest are crowds of texts that are almost similar, compared in blocks.
     """
     same = Window.partitionBy("key")
     rows = key_rows(docs, percent).repartition("key").withColumn("low", F.min("node").over(same)).withColumn("high", F.max("node").over(same))
@@ -190,36 +239,19 @@ def linked_sets(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     members = staged(shared.select("key", F.explode(F.concat(F.array("node"), F.coalesce("more", F.array().cast("array<long>")))).alias("node")).distinct(), "members")
     texts = texts_of(members.select("node").distinct(), sets, docs, percent)
     stars = members.withColumn("a", F.min("node").over(same)).where("node <> a").select("a", F.col("node").alias("b"))
-    edges = staged(similar_pairs(staged(stars.distinct(), "pairs"), texts, percent), "edges")
-    most, first = _STRAYS[0], True
-    while True:
-        roots = components(edges)
-        rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        apart = (
-            rooted.withColumn("centre", F.min(F.struct("node", "root")).over(same))
-            .withColumn("stray", F.col("root") != F.col("centre.root"))
-            .withColumn("strays", F.sum(F.col("stray").cast("int")).over(same))
-            .where("strays > 0")
-        )
-        apart = staged(apart.select("key", "node", "root", "stray", "strays", (F.col("node") == F.col("centre.node")).alias("central")), "apart")
-        if apart.isEmpty():
-            return roots
-        few = apart.where(F.col("strays") <= most)
-        others = few.where("not central").select("key", F.col("node").alias("b"), F.col("root").alias("other"))
-        pairs = few.where("stray").join(others, "key").where("root <> other").select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
-        many = apart.where(F.col("strays") > most)
-        if first:
-            skipped = many.groupBy("node").agg(F.count("*").alias("skipped")).join(texts.select("node", "spare"), "node")
-            many = many.join(skipped.where("skipped > spare").select("node"), "node", "left_semi")
-        else:
-            many = many.where("not central")
-        members = staged(many.select("key", "node"), "members")
-        centred = members.withColumn("a", F.min("node").over(same)).where("node <> a").select("a", F.col("node").alias("b"))
-        pairs = staged(pairs.unionAll(centred).distinct(), "pairs")
-        if pairs.isEmpty():
-            return roots
-        edges = staged(roots.select(F.col("root").alias("a"), F.col("node").alias("b")).unionAll(similar_pairs(pairs, texts, percent)), "edges")
-        most, first = _STRAYS[1], False
+    roots = staged(components(similar_pairs(staged(stars.distinct(), "pairs"), texts, percent)), "roots")
+
+    rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    centred = rooted.withColumn("centre", F.min(F.struct("node", "root")).over(same)).withColumn("stray", F.col("root") != F.col("centre.root"))
+    counted = centred.withColumn("strays", F.sum(F.col("stray").cast("int")).over(same)).where("strays > 0")
+    apart = staged(counted.select("key", "node", "root", "stray", "strays"), "apart")
+    few, many = apart.where(F.col("strays") <= _STRAYS), apart.where(F.col("strays") > _STRAYS)
+    others = few.select("key", F.col("node").alias("b"), F.col("root").alias("other"))
+    pairs = few.where("stray").join(others, "key").where("root <> other").select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
+    left_out = many.groupBy("node").agg(F.count("*").alias("keys")).join(texts.select("node", "spare"), "node").where("keys > spare")
+    crowded = staged(many.join(left_out.select("node"), "node", "left_semi").select("key", "node"), "crowded")
+    found = similar_pairs(staged(pairs.distinct(), "pairs"), texts, percent).unionAll(crowd_links(crowded, texts, percent))
+    return staged(components(roots.select(F.col("root").alias("a"), F.col("node").alias("b")).unionAll(found)), "roots")
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:

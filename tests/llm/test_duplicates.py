@@ -64,3 +64,18 @@ def test_components_of_chains_stars_and_pairs(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(300, 200), (300, 300)]
     got = {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 160)} | {200: 200, 300: 200}
+
+
+def test_crowds_of_almost_similar_texts(spark, monkeypatch):
+    """Edited copies of one invented text, many of them just too different to be linked."""
+    import random
+
+    from blendrec.llm import near_duplicates
+
+    monkeypatch.setattr(near_duplicates, "_STRAYS", 5)
+    monkeypatch.setattr(near_duplicates, "_BLOCK", 40)
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(150)]
+    rows = [(i, " ".join(w if rng.random() > 0.015 else f"x{rng.random()}" for w in words)) for i in range(150)]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(bf.corpus(spark, rows)).collect()}
+    assert got == bf.near_groups(rows)
