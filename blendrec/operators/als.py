@@ -66,13 +66,15 @@ def _als(rating: str, params: ALSParams, num_blocks: int) -> ALS:
 
 
 ROWS_PER_BLOCK = 20_000
+# A block of this many ratings still fits a task's memory.
+MOST_PER_BLOCK = 2_000_000
 
 
 def _num_blocks(rows: int, parallelism: int) -> int:
     """Enough blocks to spread the work, but not so many that small inputs pay
-    for idle tasks: about ROWS_PER_BLOCK ratings per block, at most twice the
-    cluster's parallelism."""
-    return max(1, min(math.ceil(rows / ROWS_PER_BLOCK), 2 * parallelism))
+    for idle tasks: about ROWS_PER_BLOCK ratings per block, in twice as many
+    blocks as the cluster runs tasks, or more once blocks reach MOST_PER_BLOCK."""
+    return max(1, min(math.ceil(rows / ROWS_PER_BLOCK), 2 * parallelism), math.ceil(rows / MOST_PER_BLOCK))
 
 
 def _item_codes(training: DataFrame, lo: int | None, hi: int | None) -> DataFrame | None:

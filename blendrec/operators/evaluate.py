@@ -66,7 +66,7 @@ def coverage(recommended: DataFrame, catalogue: DataFrame) -> DataFrame:
         "n_beers",
         "n_recommended_beers",
         "n_slots",
-        (F.col("n_recommended_beers") / n).alias("coverage"),
+        F.try_divide("n_recommended_beers", n).alias("coverage"),
         F.when(slots > 0, F.col("_max") / slots).alias("top_beer_share"),
         gini.alias("gini"),
     )

@@ -148,7 +148,7 @@ def brewery_name_conflicts(reviews: DataFrame, breweries: DataFrame) -> DataFram
 
 def cold_catalog_beers(beers: DataFrame, prepared: DataFrame) -> DataFrame:
     """Catalogue beers without any prepared rating."""
-    rated = prepared.select(F.col(ITEM).alias("beer_id"))
+    rated = prepared.select(F.col(ITEM).alias("beer_id")).distinct()
     return beers.join(rated, "beer_id", "left_anti").select("beer_id", "brewery_id", "beer_style", "added_at")
 
 

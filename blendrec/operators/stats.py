@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,16 +20,24 @@ def _blend(weights: Mapping[str, float] = DEFAULT_WEIGHTS):
 
 
 # Blends are ranked on an order-independent key: each review's blend in
-# millionths, rounded to an integer and summed exactly, divided once by the
+# millionths, or finer where the weights are, rounded to an integer and summed exactly, divided once by the
 # count. Means that are equal in exact arithmetic get bit-identical keys
 # whatever the summation order or partitioning, so ties fall to the stated
 # tie-breaks instead of rounding noise.
 BLEND_KEY_SCALE = 1_000_000
+# Finer parts would overflow the sums of very large tables.
+FINEST_KEY_SCALE = 10**11
+
+
+def blend_key_scale(weights: Mapping[str, float]) -> int:
+    """Parts of one in which every half-step rating's share of a blend is whole."""
+    decimals = max((-Decimal(repr(float(w))).as_tuple().exponent for w in weights.values()), default=0)
+    return min(max(BLEND_KEY_SCALE, 10 ** (decimals + 1)), FINEST_KEY_SCALE)
 
 
 def blend_rank_key(weights: Mapping[str, float] = DEFAULT_WEIGHTS):
     """Aggregate expression: the mean blend as an exact ratio of integers, rounded once."""
-    units = F.round(weighted_sum(weights) * F.lit(float(BLEND_KEY_SCALE))).cast("long")
+    units = F.round(weighted_sum(weights) * F.lit(float(blend_key_scale(weights)))).cast("long")
     return F.sum(units).cast("double") / F.count("*").cast("double")
 
 
@@ -151,6 +160,9 @@ def profile_beer_rankings(current: DataFrame, presets: Mapping[str, Mapping[str,
     then unpivoted to (profile, beer) rows and ranked per profile.
     """
     names = sorted(presets)
+    if not names:
+        none = current.where("false")
+        return none.select(F.lit("").alias("profile_name"), F.lit(0).alias("position"), F.col(RAW_ITEM).alias("beer_beerid"), F.lit(0.0).alias("mean_blend"))
     aggs = [F.count("*").alias("n_reviews")]
     aggs += [F.avg(weighted_sum(presets[p])).alias(f"_b{i}") for i, p in enumerate(names)]
     aggs += [blend_rank_key(presets[p]).alias(f"_k{i}") for i, p in enumerate(names)]
@@ -195,5 +207,5 @@ def interaction_matrix_stats(prepared: DataFrame, user: str = "user_id", item: s
         F.max(on("user", F.col("c"))).alias("max_user_rows"),
         F.max(on("item", F.col("c"))).alias("max_beer_rows"),
     )
-    density = F.col("n_pairs").cast("double") / (F.col("n_users").cast("double") * F.col("n_beers").cast("double"))
+    density = F.try_divide(F.col("n_pairs").cast("double"), F.col("n_users").cast("double") * F.col("n_beers").cast("double"))
     return out.select("n_rows", "n_users", "n_beers", "n_pairs", density.alias("density"), "max_user_rows", "max_beer_rows")

@@ -13,25 +13,12 @@ from blendrec.operators import blend, prepare, versions
 from blendrec.spec import CRITERIA, RAW_USER, USER
 
 _LOCK = threading.Lock()
-_LATEST: dict = {}
 _PREPARED: dict = {}
 
 
 def latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest delivered version of every review.
-
-    Many summaries start here, so the versions are resolved once per
-    application and data folder and written as Parquet to the shared folder:
-    later queries read only the columns they use, with filters pushed down,
-    instead of shuffling the raw drop again.
-    """
-    key = (spark.sparkContext.applicationId, data_dir)
-    with _LOCK:
-        if key not in _LATEST:
-            path = session.run_dir(spark, "latest-versions")
-            versions.latest_versions(tables.reviews(spark, data_dir)).write.parquet(path)
-            _LATEST[key] = path
-    return spark.read.parquet(_LATEST[key])
+    """The latest delivered version of every review; only the columns a caller uses are read and shuffled."""
+    return versions.latest_versions(tables.reviews(spark, data_dir))
 
 
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,16 +30,21 @@ def prepared(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(prepared ratings, user dictionary) computed from every raw review row.
 
     Many queries start from the prepared ratings, so they are derived once
-    per application and data folder and checkpointed to the shared folder;
-    later queries read that copy instead of re-scanning and re-encoding the
-    raw drop. Data folders are treated as immutable snapshots.
+    per application and state of the reviews' files, and checkpointed to the
+    shared folder. A new or replaced file is noticed at the next call.
     """
-    key = (spark.sparkContext.applicationId, data_dir)
+    key, state = (spark.sparkContext.applicationId, data_dir), reviews_state(spark, data_dir)
     with _LOCK:
-        if key not in _PREPARED:
+        if _PREPARED.get(key, (None,))[0] != state:
+            session.shared_dir(spark)
             ratings, dictionary = prepare.prepare(tables.reviews(spark, data_dir))
-            _PREPARED[key] = (ratings.checkpoint(eager=True), dictionary)
-        return _PREPARED[key]
+            _PREPARED[key] = (state, ratings.checkpoint(eager=True), dictionary)
+        return _PREPARED[key][1:]
+
+
+def reviews_state(spark: SparkSession, data_dir: str) -> str:
+    """Changes whenever the folder's review files do."""
+    return session.folder_state(spark, f"{data_dir.rstrip('/')}/beer_reviews.parquet")
 
 
 def keyed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -27,18 +27,19 @@ GRID_PARALLELISM = 2
 
 def trained(spark: SparkSession, data_dir: str, params: als.ALSParams = als.ALSParams()):
     """(model, training, test, dictionary) for the keyed split, fitted once per
-    application, data folder and parameters: five fits are the dominant cost.
-    Data folders are treated as immutable snapshots."""
+    application, state of the reviews' files and parameters: five fits are the
+    dominant cost."""
     key = (spark.sparkContext.applicationId, data_dir, params)
+    state = common.reviews_state(spark, data_dir)
     with _LOCK:
         key_lock = _KEY_LOCKS.setdefault(key, threading.Lock())
     # One lock per key: different settings train side by side, the same one once.
     with key_lock:
-        if key not in _CACHE:
+        if _CACHE.get(key, (None,))[0] != state:
             training, test, dictionary = common.keyed(spark, data_dir)
             model = als.MultiCriteriaALS(DEFAULT_WEIGHTS, params).fit(training)
-            _CACHE[key] = (model, training, test, dictionary)
-        return _CACHE[key]
+            _CACHE[key] = (state, model, training, test, dictionary)
+        return _CACHE[key][1:]
 
 
 def fit_criterion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ goes under the shared folder the cluster names in ``spark.checkpoint.dir``
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -39,6 +40,14 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/blendrec/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def folder_state(spark: SparkSession, path: str) -> str:
+    """The names, sizes and modification times of a dataset's files, as one text."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return re.sub(r"access_time=\d+", "", " ".join(f.toString() for f in fs.listStatus(hpath)))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its (possibly remote) file system."""
     jvm = spark.sparkContext._jvm

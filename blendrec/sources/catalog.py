@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
@@ -25,13 +26,19 @@ def session_conf(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, before)
 
 
+def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring rows of a partition together, in as many tasks as its size asks for.
+
+    Small partitions then get one file per write instead of one from every
+    task, and a large one is written by several tasks.
+    """
+    return df.hint("rebalance", *[F.col(f"`{c}`") for c in partition_by])
+
+
 def create_partitioned_table(df: DataFrame, name: str, partition_by: Sequence[str], path: str | None = None) -> DataFrame:
     """(Re)create catalog table ``name`` from ``df``, one partition per value of the
     partition columns, and return the table as read from the catalog."""
-    # Cluster rows by partition value first, so each partition gets one file
-    # per write instead of one from every task.
-    clustered = df.repartition(*partition_by)
-    writer = clustered.write.mode("overwrite").format("parquet").partitionBy(*partition_by)
+    writer = clustered(df, partition_by).write.mode("overwrite").format("parquet").partitionBy(*partition_by)
     if path is not None:
         writer = writer.option("path", path)
     writer.saveAsTable(name)
@@ -58,6 +65,6 @@ def overwrite_partitions(df: DataFrame, name: str) -> None:
     parts = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
     rows = df.select(*cols)
     if parts:
-        rows = rows.repartition(*parts)
+        rows = clustered(rows, parts)
     with session_conf(spark, OVERWRITE_MODE, "dynamic"):
         rows.write.insertInto(name, overwrite=True)
