@@ -24,13 +24,16 @@ LATE_AFTER = "3 days"
 LATE_AFTER_US = 3 * 24 * 3600 * 1_000_000
 
 
-def review_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Review records read as a stream from Parquet drop files, oldest file first."""
-    return (
-        spark.readStream.schema(schemas.REVIEWS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+def review_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Review records read as a stream from Parquet drop files, oldest file first.
+
+    With ``files_per_batch=None`` a micro-batch takes every file that is new,
+    for drops that are folders of many part files.
+    """
+    reader = spark.readStream.schema(schemas.REVIEWS)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
 
 
 def _start(df: DataFrame, checkpoint: str, trigger: dict | None, **sink) -> StreamingQuery:
@@ -59,15 +62,34 @@ def start_prepare(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dic
 
 # Re-delivered copies --------------------------------------------------------
 
-def start_dedupe(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, delay: str = "1 hour") -> StreamingQuery:
-    """Emit each version (review_id, ingested_at) once.
+class DistinctVersions:
+    """Keep each version (review_id, ingested_at) once, however late its copies or itself arrive.
 
-    A copy carries the same ``ingested_at`` as its original and arrives right
-    after it, so a watermark on ``ingested_at`` lets the state of old versions
-    expire without ever treating a copy as new.
+    A batch is compared with the stored versions of its own span of ingestion
+    times; the scan skips the files outside it. No record is dropped for being
+    late, and no state grows in memory.
     """
-    deduped = stream.withWatermark("ingested_at", delay).dropDuplicates(["review_id", "ingested_at"])
-    return _start(deduped, checkpoint, trigger, path=out_dir)
+
+    def __init__(self, spark: SparkSession, out_dir: str):
+        self.log = BatchLog(spark, out_dir, schemas.REVIEWS)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        at = F.col("ingested_at")
+        rows = versions.dedupe_exact(batch.select(*schemas.REVIEWS.fieldNames()))
+        lo, hi = (F.timestamp_micros(F.lit(t)) for t in batch.agg(F.unix_micros(F.min(at)), F.unix_micros(F.max(at))).first())
+        stored = self.log.read_before(batch_id).where(at.between(lo, hi) | at.isNull())
+        stored = stored.select(*[F.col(c).alias(f"_{c}") for c in versions.VERSION_KEY])
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in versions.VERSION_KEY]
+        self.log.write(rows.join(stored, same, "left_anti"), batch_id)
+
+    def table(self) -> DataFrame:
+        """Every version that arrived, once."""
+        return self.log.read().select(*schemas.REVIEWS.fieldNames())
+
+
+def start_dedupe(stream: DataFrame, job: DistinctVersions, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start storing each arriving version once."""
+    return _start(stream, checkpoint, trigger, foreach_batch=job.process)
 
 
 # Validation ----------------------------------------------------------------
@@ -111,77 +133,43 @@ def _contribution(df: DataFrame, sign: int) -> DataFrame:
 
 
 class LatestVersions:
-    """Merge each micro-batch into a table keyed by review id, in buckets of id ranges.
-
-    A batch only rewrites the buckets it touches. Buckets are ranges of
-    ``ids_per_bucket`` consecutive review ids: correct for any ids, and when
-    ids grow over time a batch of new reviews rewrites only the newest
-    buckets while edits touch the buckets of the reviews they change (hash
-    buckets would make every batch touch nearly all of them). Before the
-    merge, the change a batch makes to each beer's statistics (new version in,
-    superseded version out) is logged under its batch id; a replay finds that
-    log committed and only redoes the idempotent merge.
+    """The current version of every review, and statistics of the current versions.
+
+    Each micro-batch adds the versions that are newer than the stored ones
+    to an append-only log, together with the change they make to each beer's
+    statistics (new version in, superseded version out). Readers take the
+    newest version of each review. Nothing stored is ever rewritten or
+    removed, so a stop at any moment loses nothing, and a replayed batch
+    derives the same output from earlier batches and replaces its own.
     """
 
-    def __init__(self, spark: SparkSession, target_dir: str, deltas_dir: str, ids_per_bucket: int = 1_000_000):
-        self.spark = spark
-        self.target = target_dir.rstrip("/")
+    def __init__(self, spark: SparkSession, versions_dir: str, deltas_dir: str):
+        self.versions = BatchLog(spark, versions_dir, schemas.REVIEWS)
         self.deltas = BatchLog(spark, deltas_dir, _DELTA)
-        self.ids_per_bucket = ids_per_bucket
-
-    def _bucket(self) -> F.Column:
-        return F.floor(F.col("review_id") / F.lit(self.ids_per_bucket)).cast("long")
-
-    def current(self) -> DataFrame:
-        from blendrec import session
-
-        full = T.StructType([*schemas.REVIEWS.fields, T.StructField("bucket", T.LongType())])
-        # Buckets are replaced through a hidden staging folder, so the folder
-        # only ever holds committed buckets.
-        if not session.path_exists(self.spark, self.target):
-            return self.spark.createDataFrame([], full)
-        return self.spark.read.schema(full).parquet(self.target)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        incoming = versions.latest_versions(batch.select(*schemas.REVIEWS.fieldNames())).withColumn("bucket", self._bucket())
-        touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        stored = self.current().where(F.col("bucket").isin(touched))
-        old = stored.select(
-            "review_id", F.col("ingested_at").alias("_old_at"), *[F.col(c).alias(f"_old_{c}") for c in (RAW_ITEM, *CRITERIA)]
-        )
-        paired = incoming.join(old, "review_id", "left")
-        # Only versions newer than the stored one change anything; copies and
-        # older versions are dropped here, so their buckets are not rewritten.
-        newer = paired.where(F.col("_old_at").isNull() | (F.col("ingested_at") > F.col("_old_at"))).persist()
+        incoming = versions.latest_versions(batch.select(*schemas.REVIEWS.fieldNames())).persist()
         try:
-            if not self.deltas.committed(batch_id):
-                superseded = newer.where(F.col("_old_at").isNotNull()).select(
-                    *[F.col(f"_old_{c}").alias(c) for c in (RAW_ITEM, *CRITERIA)]
-                )
-                delta = _contribution(newer, 1).unionByName(_contribution(superseded, -1))
-                delta = delta.groupBy(RAW_ITEM).agg(*[F.sum(c).alias(c) for c in ("d_reviews", "d_overall", "d_blend")])
-                self.deltas.write(delta, batch_id)
-            changed = [r[0] for r in newer.select("bucket").distinct().collect()]
-            if not changed:
-                return
-            cols = [*schemas.REVIEWS.fieldNames(), "bucket"]
-            kept = stored.where(F.col("bucket").isin(changed)).join(newer.select("review_id"), "review_id", "left_anti")
-            merged = kept.select(*cols).unionByName(newer.select(*cols))
-            # Cut the lineage to the files about to be replaced before overwriting them.
-            merged = merged.checkpoint(eager=True)
-            (
-                merged.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("bucket")
-                .parquet(self.target)
+            # The span of ids lets the scan skip stored files outside it.
+            lo, hi = incoming.agg(F.min("review_id"), F.max("review_id")).first()
+            stored = versions.latest_versions(self.versions.read_before(batch_id).where(F.col("review_id").between(lo, hi)))
+            old = stored.select(
+                "review_id", F.col("ingested_at").alias("_old_at"), *[F.col(c).alias(f"_old_{c}") for c in (RAW_ITEM, *CRITERIA)]
+            )
+            newer = incoming.join(old, "review_id", "left").where(F.col("_old_at").isNull() | (F.col("ingested_at") > F.col("_old_at")))
+            superseded = newer.where(F.col("_old_at").isNotNull()).select(
+                *[F.col(f"_old_{c}").alias(c) for c in (RAW_ITEM, *CRITERIA)]
             )
+            delta = _contribution(newer, 1).unionByName(_contribution(superseded, -1))
+            delta = delta.groupBy(RAW_ITEM).agg(*[F.sum(c).alias(c) for c in ("d_reviews", "d_overall", "d_blend")])
+            self.deltas.write(delta, batch_id)
+            self.versions.write(newer.repartitionByRange("review_id"), batch_id)
         finally:
-            newer.unpersist()
+            incoming.unpersist()
 
     def table(self) -> DataFrame:
-        return self.current().select(*schemas.REVIEWS.fieldNames())
+        """The newest version of every review."""
+        return versions.latest_versions(self.versions.read().select(*schemas.REVIEWS.fieldNames()))
 
     def beer_stats(self) -> DataFrame:
         """Per beer: current reviews, mean overall rating and mean blend, from the logged changes."""

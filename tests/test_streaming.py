@@ -72,9 +72,32 @@ def test_prepare_stream(spark, tmp_path, drops, all_rows):
 
 
 def test_dedupe_stream(spark, tmp_path, drops, all_rows):
-    out = os.path.join(tmp_path, "out")
-    _run(spark, tmp_path, drops, lambda s, c: rs.start_dedupe(s, out, c))
-    assert _rows(spark.read.parquet(out)) == _rows(versions.dedupe_exact(all_rows))
+    job = rs.DistinctVersions(spark, os.path.join(tmp_path, "out"))
+    _run(spark, tmp_path, drops, lambda s, c: rs.start_dedupe(s, job, c))
+    assert _rows(job.table()) == _rows(versions.dedupe_exact(all_rows))
+
+
+def test_dedupe_keeps_reviews_of_a_drop_that_lands_days_late(spark, tmp_path, drops, all_rows):
+    # Made up for the test: the last drop lands first, the first one last and then again.
+    job = rs.DistinctVersions(spark, os.path.join(tmp_path, "out"))
+    _run(spark, tmp_path, [*drops[::-1], drops[0]], lambda s, c: rs.start_dedupe(s, job, c))
+    assert _rows(job.table()) == _rows(versions.dedupe_exact(all_rows))
+
+
+def test_upsert_of_scattered_ids_survives_a_stop_between_its_writes(spark, tmp_path, monkeypatch):
+    # Made up for the test: ids far apart, and a batch that stops after its first write.
+    first = spark.createDataFrame([_review(-(2**62), 0, 0.1), _review(5, 0, 0.1), _review(2**62, 0, 0.1)], schemas.REVIEWS)
+    edit = spark.createDataFrame([_review(5, 9, 0.1, overall=1.0)], schemas.REVIEWS)
+    table = rs.LatestVersions(spark, os.path.join(tmp_path, "t"), os.path.join(tmp_path, "d"))
+    table.merge(first, 0)
+    with monkeypatch.context() as stop:
+        stop.setattr(table.versions, "write", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            table.merge(edit, 1)
+    assert _rows(table.table()) == _rows(first)
+    table.merge(edit, 1)
+    assert _rows(table.table()) == _rows(versions.latest_versions(first.unionByName(edit)))
+    assert table.beer_stats().first()["mean_overall"] == 3.0
 
 
 def test_quarantine_stream(spark, tmp_path, drops, all_rows):
@@ -87,7 +110,7 @@ def test_quarantine_stream(spark, tmp_path, drops, all_rows):
 
 
 def test_upsert_and_running_stats(spark, tmp_path, drops, all_rows):
-    table = rs.LatestVersions(spark, os.path.join(tmp_path, "t"), os.path.join(tmp_path, "d"), ids_per_bucket=3)
+    table = rs.LatestVersions(spark, os.path.join(tmp_path, "t"), os.path.join(tmp_path, "d"))
     _run(spark, tmp_path, drops, lambda s, c: rs.start_latest_versions(s, table, c))
     assert _rows(table.table()) == _rows(versions.latest_versions(all_rows))
     current = versions.current_reviews(all_rows)
@@ -117,7 +140,7 @@ def test_incremental_dictionary(spark, tmp_path, drops):
 
 
 def test_replayed_batches_change_nothing(spark, tmp_path, drops, all_rows):
-    table = rs.LatestVersions(spark, os.path.join(tmp_path, "t"), os.path.join(tmp_path, "d"), ids_per_bucket=4)
+    table = rs.LatestVersions(spark, os.path.join(tmp_path, "t"), os.path.join(tmp_path, "d"))
     late = rs.LateReviews(spark, os.path.join(tmp_path, "late"))
     users = rs.UserDictionary(spark, os.path.join(tmp_path, "dict"))
     for batch_id, d in enumerate(drops):
