@@ -40,17 +40,30 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/blendrec/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file; it appears at once or not at all, and must not exist yet."""
+    fs, hpath = _file_system(spark, path)
+    fs.create(hpath, False).close()
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, in ascending order."""
+    fs, hpath = _file_system(spark, pattern)
+    return sorted(f.getPath().toString() for f in fs.globStatus(hpath) or [])
+
+
 def folder_state(spark: SparkSession, path: str) -> str:
     """The names, sizes and modification times of a dataset's files, as one text."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return re.sub(r"access_time=\d+", "", " ".join(f.toString() for f in fs.listStatus(hpath)))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its (possibly remote) file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath)
