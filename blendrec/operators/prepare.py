@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blendrec import session
 from blendrec.functions import all_given, keyed_training_flag
 from blendrec.operators.ordering import global_position
 from blendrec.spec import CRITERIA, ITEM, RAW_ITEM, RAW_USER, SEED, TRAIN_FRACTION, USER
@@ -79,9 +80,11 @@ def keyed_split(ratings: DataFrame, seed: int = SEED, fraction: float = TRAIN_FR
 def random_split(ratings: DataFrame, seed: int = SEED, fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Add ``is_training`` drawn independently per row with a seeded generator.
 
-    One pass over the data, unlike ``randomSplit`` which scans it once per part.
+    The draws are written to the shared folder once. Drawn anew for each part,
+    they could put a row on both sides or neither when rows change their order.
     """
-    return ratings.withColumn("is_training", F.rand(seed) < F.lit(fraction))
+    session.shared_dir(ratings.sparkSession)
+    return ratings.withColumn("is_training", F.rand(seed) < F.lit(fraction)).checkpoint()
 
 
 def train_test(split: DataFrame) -> tuple[DataFrame, DataFrame]:

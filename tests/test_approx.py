@@ -5,6 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from blendrec.functions import utc_month
+from blendrec.operators import prepare
 from blendrec.plans import checks, common
 from blendrec.spec import RAW_USER
 
@@ -99,3 +100,11 @@ def test_random_split(spark, sf01):
         all_mean, all_sd = split.agg(F.avg(c), F.stddev(c)).first()
         tr_mean, tr_n = train.agg(F.avg(c), F.count("*")).first()
         assert abs(tr_mean - all_mean) <= 4 * all_sd / math.sqrt(tr_n)
+
+
+def test_random_split_parts_share_one_draw(spark):
+    ratings = spark.range(1000).repartition(7)
+    split = prepare.random_split(ratings)
+    assert "rand(" not in split._jdf.queryExecution().toString()
+    training, test = prepare.train_test(split)
+    assert sorted(r[0] for r in training.unionByName(test).collect()) == list(range(1000))
