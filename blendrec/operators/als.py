@@ -19,6 +19,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blendrec import session
 from blendrec.operators.blend import observed_blend, predicted_blend, scored_columns
 from blendrec.operators.prepare import dense_index
 from blendrec.spec import (
@@ -56,7 +57,7 @@ def _als(rating: str, params: ALSParams, num_blocks: int) -> ALS:
         seed=params.seed,
         implicitPrefs=False,
         nonnegative=False,
-        userCol=USER,
+        userCol="_user",
         itemCol="_item",
         ratingCol=rating,
         coldStartStrategy="drop",
@@ -77,18 +78,25 @@ def _num_blocks(rows: int, parallelism: int) -> int:
     return max(1, min(math.ceil(rows / ROWS_PER_BLOCK), 2 * parallelism), math.ceil(rows / MOST_PER_BLOCK))
 
 
-def _item_codes(training: DataFrame, lo: int | None, hi: int | None) -> DataFrame | None:
-    """ALS needs 32-bit ids. Beer ids are used as they are when they fit;
-    otherwise they are given dense codes."""
+def _id_codes(training: DataFrame, key: str, lo: int | None, hi: int | None) -> DataFrame | None:
+    """ALS needs 32-bit ids. Ids are used as they are when they fit; otherwise
+    they are given dense codes."""
     if lo is None or (lo >= 0 and hi <= INT_MAX):
         return None
-    return dense_index(training, ITEM, "_item").select(ITEM, F.col("_item").cast("int"))
+    return dense_index(training, key, "_code").select(key, F.col("_code").cast("int"))
 
 
-def _with_item_code(df: DataFrame, codes: DataFrame | None) -> DataFrame:
+def _with_code(df: DataFrame, key: str, name: str, codes: DataFrame | None) -> DataFrame:
     if codes is None:
-        return df.withColumn("_item", F.col(ITEM).cast("int"))
-    return df.join(codes, ITEM)
+        return df.withColumn(name, F.col(key).cast("int"))
+    return df.join(codes.withColumnRenamed("_code", name), key)
+
+
+def _factors(factors: DataFrame, key: str, codes: DataFrame | None) -> DataFrame:
+    """(id, features) with the ids that the training rows have."""
+    if codes is None:
+        return factors.select(F.col("id").cast("long").alias("id"), "features")
+    return factors.join(codes, factors["id"] == codes["_code"]).select(F.col(key).alias("id"), "features")
 
 
 def _dot(u: Column, v: Column) -> Column:
@@ -104,20 +112,20 @@ class MultiCriteriaModel:
     criteria: tuple[str, ...]
     weights: dict[str, float]
     models: dict[str, ALSModel]
+    user_codes: DataFrame | None = None
     item_codes: DataFrame | None = None
     params: ALSParams = field(default_factory=ALSParams)
+    user: str = USER
+    item: str = ITEM
     _tables: dict = field(default_factory=dict, compare=False, repr=False)
 
     def user_factors(self, criterion: str) -> DataFrame:
         """(id, features) of one criterion's users."""
-        return self.models[criterion].userFactors.select(F.col("id").cast("long").alias("id"), "features")
+        return _factors(self.models[criterion].userFactors, self.user, self.user_codes)
 
     def item_factors(self, criterion: str) -> DataFrame:
-        """(id, features) of one criterion's beers, ids as beer_id."""
-        f = self.models[criterion].itemFactors
-        if self.item_codes is None:
-            return f.select(F.col("id").cast("long").alias("id"), "features")
-        return f.join(self.item_codes, f["id"] == self.item_codes["_item"]).select(F.col(ITEM).alias("id"), "features")
+        """(id, features) of one criterion's items."""
+        return _factors(self.models[criterion].itemFactors, self.item, self.item_codes)
 
     def factors(self) -> DataFrame:
         """(criterion, side, id, features) of every model."""
@@ -133,7 +141,8 @@ class MultiCriteriaModel:
     def _merged(self, side: str, key: str) -> DataFrame:
         """One row per id with one feature column per criterion (``_user0``... or
         ``_item0``...), built with one group-by over the union of the criteria's
-        factors and kept for the model's lifetime: it is used by every scoring."""
+        factors. Every scoring uses it, so it is written to the shared folder
+        once and takes no executor memory."""
         if side in self._tables:
             return self._tables[side]
         get = self.user_factors if side == "user" else self.item_factors
@@ -143,21 +152,20 @@ class MultiCriteriaModel:
             tagged = f if tagged is None else tagged.unionByName(f)
         packed = tagged.groupBy(key).agg(F.sort_array(F.collect_list("_e")).alias("_es"))
         merged = packed.select(key, *[F.col("_es")[i]["f"].alias(f"_{side}{i}") for i in range(len(self.criteria))])
-        merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
-        self._tables[side] = merged
-        return merged
+        session.shared_dir(merged.sparkSession)
+        self._tables[side] = merged.checkpoint()
+        return self._tables[side]
 
     def user_table(self) -> DataFrame:
-        return self._merged("user", USER)
+        return self._merged("user", self.user)
 
     def item_table(self) -> DataFrame:
-        return self._merged("item", ITEM)
+        return self._merged("item", self.item)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``prediction_<criterion>`` (float, unclipped) to pairs whose user and beer
         were both trained; other pairs are dropped (cold start)."""
-        users = self.user_table().withColumn(USER, F.col(USER).cast("int"))
-        joined = pairs.join(users, USER).join(self.item_table(), ITEM)
+        joined = pairs.join(self.user_table(), self.user).join(self.item_table(), self.item)
         preds = [
             _dot(F.col(f"_user{i}"), F.col(f"_item{i}")).cast("float").alias(prediction_col(c))
             for i, c in enumerate(self.criteria)
@@ -173,17 +181,23 @@ class MultiCriteriaModel:
         if has_ratings:
             scored = observed_blend(scored, self.weights)
         scored = predicted_blend(scored, {c: self.weights[c] for c in self.criteria if c in self.weights})
-        cols = scored_columns(self.criteria)
+        cols = scored_columns(self.criteria, self.user, self.item)
         return scored.select(*[c for c in cols if c in scored.columns])
 
 
 class MultiCriteriaALS:
-    """Estimator: one independent ALS per criterion on the same training rows."""
+    """Estimator: one independent ALS per criterion on the same training rows.
+
+    ``user`` and ``item`` name the key columns, which hold whole numbers.
+    """
 
-    def __init__(self, weights: Mapping[str, float] = DEFAULT_WEIGHTS, params: ALSParams = ALSParams()):
+    def __init__(
+        self, weights: Mapping[str, float] = DEFAULT_WEIGHTS, params: ALSParams = ALSParams(), user: str = USER, item: str = ITEM
+    ):
         self.weights = validate_weights(weights)
         self.criteria = tuple(self.weights)
         self.params = params
+        self.user, self.item = user, item
 
     def fit(self, training: DataFrame) -> MultiCriteriaModel:
         """Fit the models on one persisted copy of the training rows.
@@ -191,14 +205,13 @@ class MultiCriteriaALS:
         Blend weights play no part in training.
         """
         spark = training.sparkSession
-        data = training.select(USER, ITEM, *self.criteria).persist(StorageLevel.MEMORY_AND_DISK)
+        user, item = self.user, self.item
+        data = training.select(user, item, *self.criteria).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            lo, hi, rows = data.agg(F.min(ITEM), F.max(ITEM), F.count("*")).first()
+            rows, *ends = data.agg(F.count("*"), F.min(user), F.max(user), F.min(item), F.max(item)).first()
             num_blocks = self.params.num_blocks or _num_blocks(rows, spark.sparkContext.defaultParallelism)
-            codes = _item_codes(data, lo, hi)
-            if codes is not None:
-                codes = codes.persist(StorageLevel.MEMORY_AND_DISK)
-            coded = _with_item_code(data, codes)
+            user_codes, item_codes = _id_codes(data, user, *ends[:2]), _id_codes(data, item, *ends[2:])
+            coded = _with_code(_with_code(data, user, "_user", user_codes), item, "_item", item_codes)
             # The fits are independent jobs over the same persisted rows; running
             # them side by side fills the gaps between each fit's short stages.
             with ThreadPoolExecutor(max_workers=len(self.criteria)) as pool:
@@ -206,12 +219,14 @@ class MultiCriteriaALS:
                 models = dict(zip(self.criteria, fitted))
         finally:
             data.unpersist()
-        return MultiCriteriaModel(self.criteria, dict(self.weights), models, codes, self.params)
+        return MultiCriteriaModel(self.criteria, dict(self.weights), models, user_codes, item_codes, self.params, user, item)
 
 
-def fit_criterion(training: DataFrame, rating: str, params: ALSParams = ALSParams()) -> MultiCriteriaModel:
+def fit_criterion(
+    training: DataFrame, rating: str, params: ALSParams = ALSParams(), user: str = USER, item: str = ITEM
+) -> MultiCriteriaModel:
     """Fit a single criterion's model."""
-    return MultiCriteriaALS({rating: DEFAULT_WEIGHTS.get(rating, 1.0)}, params).fit(training)
+    return MultiCriteriaALS({rating: DEFAULT_WEIGHTS.get(rating, 1.0)}, params, user, item).fit(training)
 
 
 def rmse_by_target(scored: DataFrame, criteria: Sequence[str] = CRITERIA) -> DataFrame:

@@ -31,11 +31,11 @@ def predicted_blend(df: DataFrame, weights: Mapping[str, float] = DEFAULT_WEIGHT
     return df.withColumn(PREDICTED_BLEND, weighted_sum(validate_weights(weights), prediction_col))
 
 
-def scored_columns(criteria: Sequence[str] = CRITERIA) -> list[str]:
+def scored_columns(criteria: Sequence[str] = CRITERIA, user: str = USER, item: str = ITEM) -> list[str]:
     """Column order of scored pairs: keys, first prediction, observed blend,
     the other predictions, predicted blend."""
     preds = [prediction_col(c) for c in criteria]
-    return [USER, ITEM, preds[0], OBSERVED_BLEND, *preds[1:], PREDICTED_BLEND]
+    return [user, item, preds[0], OBSERVED_BLEND, *preds[1:], PREDICTED_BLEND]
 
 
 def merge_predictions(frames: Sequence[DataFrame], keys: Sequence[str] = (USER, ITEM)) -> DataFrame:

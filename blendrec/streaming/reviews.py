@@ -8,14 +8,14 @@ nor repeats rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from blendrec.functions import all_given, utc_day, weighted_sum
 from blendrec.operators import quality, versions
-from blendrec.operators.ordering import global_position
+from blendrec.operators.ordering import global_position, largest_before
 from blendrec.sources import schemas
 from blendrec.spec import CRITERIA, DEFAULT_WEIGHTS, RAW_ITEM, RAW_USER
 from blendrec.streaming.batch_log import BatchLog, KeyedBatchLog
@@ -257,22 +257,15 @@ class LateReviews:
         """Write on-time records (main output), late records (side output),
         the day counts of on-time records and the new frontier."""
         prev = self._previous(batch_id)
-        arrival_hour = F.floor(F.unix_micros("ingested_at") / F.lit(3600 * 1_000_000)).cast("long")
-        per_t = rows.groupBy("ingested_at").agg(F.max("review_time").alias("m")).withColumn("d", arrival_hour)
-        in_hour = Window.partitionBy("d").orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, -1)
-        per_t = per_t.withColumn("before_in_hour", F.max("m").over(in_hour))
-        # One row per arrival hour in this batch.
-        hours = per_t.groupBy("d").agg(F.max("m").alias("dm"))
-        across = Window.orderBy("d").rowsBetween(Window.unboundedPreceding, -1)
-        hours = hours.withColumn("before_hour", F.max("dm").over(across)).select("d", "before_hour")
-        per_t = per_t.join(F.broadcast(hours), "d")
+        per_t = rows.groupBy("ingested_at").agg(F.max("review_time").alias("m"))
+        per_t = largest_before(per_t, "ingested_at", "m", "before")
         if prev is not None and prev["frontier_at"] is not None:
             f_at = F.lit(prev["frontier_at"]).cast("timestamp")
             below_all = F.greatest(F.lit(prev["max_before"]).cast("timestamp"), F.lit(prev["max_at"]).cast("timestamp"))
             below = F.when(F.col("ingested_at") > f_at, below_all).otherwise(F.lit(prev["max_before"]).cast("timestamp"))
         else:
             below = F.lit(None).cast("timestamp")
-        base = F.greatest(F.col("before_in_hour"), F.col("before_hour"), below)
+        base = F.greatest(F.col("before"), below)
         marks = per_t.select("ingested_at", "m", F.timestamp_micros(F.unix_micros(base) - F.lit(LATE_AFTER_US)).alias("watermark"))
         flagged = rows.join(marks.select("ingested_at", "watermark"), "ingested_at")
         is_late = F.col("watermark").isNotNull() & (F.col("review_time") < F.col("watermark"))

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from blendrec.operators import als, catalogue, prepare
-from blendrec.plans import common, models, queries as q
+from blendrec.operators import als, catalogue, prepare, recommend
+from blendrec.plans import common, jobs, models, queries as q
 
 
 @pytest.fixture(scope="module")
@@ -126,7 +126,9 @@ def test_serving_answers_each_request_with_its_prefix(spark, sf001):
 def test_block_count_grows_with_rows():
     assert als._num_blocks(10, 8) == 1
     assert als._num_blocks(100_000, 8) == 5
-    assert als._num_blocks(10**12, 8) == 16
+    assert als._num_blocks(10**7, 8) == 16
+    # Beyond that, a block's size is bounded, not the number of blocks.
+    assert als._num_blocks(10**12, 8) == 10**12 // als.MOST_PER_BLOCK
 
 
 def test_ndcg_matches_a_direct_computation(spark, sf001):
@@ -188,3 +190,56 @@ def test_rmse_by_activity_matches_a_direct_computation(spark, sf001):
         assert got[b]["n_users"] == len(users[b])
         assert got[b]["rmse_blend"] == pytest.approx(math.sqrt(sum(e) / len(e)), rel=1e-9)
 
+
+def test_other_key_columns_and_ids_beyond_32_bits(spark, trained):
+    _, training, test, _ = trained
+    keys = [F.col("user_id").cast("long").alias("member"), (F.col("beer_id") + F.lit(2**40)).alias("product")]
+    train, held = (df.select(*keys, "review_taste", "review_overall") for df in (training, test))
+    model = als.MultiCriteriaALS({"review_taste": 0.5, "review_overall": 0.5}, user="member", item="product").fit(train)
+    scored = model.transform(held).cache()
+    assert scored.columns[:2] == ["member", "product"]
+    users, products = ({r[0] for r in train.select(c).distinct().collect()} for c in ("member", "product"))
+    want = sorted((r[0], r[1]) for r in held.collect() if r[0] in users and r[1] in products)
+    assert sorted((r[0], r[1]) for r in scored.collect()) == want
+    lists = {r["member"]: r["items"] for r in recommend.recommend_for_all_users(scored, 3, user="member", item="product").collect()}
+    assert set(lists) == {u for u, _ in want}
+    first = next(iter(lists))
+    assert [r["product"] for r in recommend.recommend_for_user(scored, first, 3, user="member", item="product").collect()] == lists[first]
+    best = catalogue.catalogue_top_k(model, train, k=2)
+    assert best.columns == ["member", "position", "product", "predict_combined_rating"]
+    assert best.join(train, ["member", "product"]).count() == 0
+    assert {r[0] for r in best.select("product").collect()} <= products
+
+
+def test_catalogue_search_breaks_ties_by_id_and_skips_rated_beers():
+    import pyarrow as pa
+
+    users = pa.table({"id": [7, 8], "vec": pa.array([[1.0, 0.0], [0.0, 0.0]], pa.list_(pa.float32())), "rated": pa.array([[5], []], pa.list_(pa.int64()))})
+    best = catalogue.BestBeers(users, 2, np.array([0.5, 0.5]))
+    for ids, vectors in (([9, 5], [[4.0, 0.0], [4.0, 0.0]]), ([3, 4], [[2.0, 0.0], [2.0, 1.0]]), ([1], [[-1.0, 0.0]])):
+        best.add(pa.RecordBatch.from_arrays([pa.array(ids), pa.array(vectors, pa.list_(pa.float32()))], ["id", "vec"]))
+    got = [tuple(r.values()) for r in best.rows().to_pylist()]
+    assert got == [(7, 1, 9, 2.0), (7, 2, 3, 1.0), (8, 1, 1, 0.0), (8, 2, 3, 0.0)]
+
+
+def test_parameter_grid_reports_four_settings_and_the_mean_baseline(spark, sf001, trained):
+    _, training, test, _ = trained
+    rows = {(r["reg_param"], r["max_iter"]): r for r in models.als_parameter_grid(spark, sf001).collect()}
+    assert set(rows) == {(0.01, 5), (0.01, 10), (0.1, 5), (0.1, 10)}
+    weights = {"review_taste": 0.25, "review_appearance": 0.1, "review_palate": 0.2, "review_aroma": 0.15, "review_overall": 0.3}
+    blends = [sum(w * r[c] for c, w in weights.items()) for r in training.collect()]
+    mean = sum(blends) / len(blends)
+    held = [r[0] for r in q.item_mean_scores(spark, sf001).select("init_combined_rating").collect()]
+    baseline = math.sqrt(sum((x - mean) ** 2 for x in held) / len(held))
+    for r in rows.values():
+        assert r["n_test"] == len(held)
+        assert r["rmse_mean_baseline"] == pytest.approx(baseline, rel=1e-9)
+    default = {r["target"]: r["rmse"] for r in models.heldout_rmse(spark, sf001).collect()}
+    assert rows[(0.01, 5)]["rmse_blend"] == pytest.approx(default["blend"], rel=1e-6)
+    assert len({round(r["rmse_blend"], 9) for r in rows.values()}) == 4
+
+
+def test_prediction_job_reports_the_scorable_heldout_rows(spark, sf001):
+    keys = ["user_id", "beer_id"]
+    got = sorted(tuple(r) for r in jobs.heldout_prediction_job(spark, sf001).select(*keys).collect())
+    assert got == sorted(tuple(r) for r in q.item_mean_scores(spark, sf001).select(*keys).collect())
