@@ -37,7 +37,7 @@ _BLOCK = 512
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
-def shingle_sets(texts: list[bytes | None], k: int = SHINGLE_WORDS) -> list[np.ndarray]:
+def shingle_sets(texts: list[bytes | None], k: int) -> list[np.ndarray]:
     """Sorted hashes of each text's distinct shingles; of all its words where there are fewer than ``k``."""
     joined = b" ".join(t or b"" for t in texts).translate(_LOWER)
     starts, ends = windows.word_spans(joined)
@@ -89,12 +89,12 @@ def sketch_keys(own: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, in
     return np.concatenate(keys), spare
 
 
-def document_sets(docs: DataFrame) -> DataFrame:
+def document_sets(docs: DataFrame, k: int) -> DataFrame:
     """(doc_id, hash, n_shingles, node): hashes of the text and of its set; node is null for an empty one."""
 
     def start():
         def work(texts: list) -> tuple:
-            sets = shingle_sets(texts)
+            sets = shingle_sets(texts, k)
             return [len(s) for s in sets], [set_hash(s) if len(s) else None for s in sets]
 
         return work
@@ -103,20 +103,20 @@ def document_sets(docs: DataFrame) -> DataFrame:
     return map_texts(rows, ["doc_id", "hash"], [field("n_shingles", "long"), field("node", "long")], start)
 
 
-def key_rows(docs: DataFrame, percent: int) -> DataFrame:
+def key_rows(docs: DataFrame, percent: int, k: int) -> DataFrame:
     """(key, node, more): a set's keys. Sets of one Arrow batch that share a key come as one row."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = {}
             for lo, hi in slices(batch.column(0)):
-                for own in shingle_sets(batch.column(0).slice(lo, hi - lo).to_pylist()):
+                for own in shingle_sets(batch.column(0).slice(lo, hi - lo).to_pylist(), k):
                     if (node := set_hash(own) if len(own) else None) not in sets:
                         sets[node] = sketch_keys(own, percent)[0]
             if not sets:
                 continue
             keys = np.concatenate(list(sets.values()))
-            nodes = np.repeat(np.array([n or 0 for n in sets], np.int64), [len(k) for k in sets.values()])
+            nodes = np.repeat(np.array([n or 0 for n in sets], np.int64), [len(x) for x in sets.values()])
             order = np.argsort(keys, kind="stable")
             keys, nodes = keys[order], nodes[order]
             heads = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
@@ -129,7 +129,7 @@ def key_rows(docs: DataFrame, percent: int) -> DataFrame:
     return docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(find, "key long, node long, more array<long>")
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def similar_pairs(pairs: DataFrame, texts: DataFrame, percent: int, k: int) -> DataFrame:
     """The pairs (a, b) of sets that are similar; ``texts`` has a text for each node.
 
     Each a meets its partners in lots, so that one with very many of them is
@@ -146,7 +146,7 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame
             linked = []
             for lo, hi in slices(batch.column(3)):
                 part = batch.slice(lo, hi - lo)
-                for a, b, other in zip(part.column(0).to_pylist(), part.column(2).to_pylist(), shingle_sets(part.column(3).to_pylist()), strict=True):
+                for a, b, other in zip(part.column(0).to_pylist(), part.column(2).to_pylist(), shingle_sets(part.column(3).to_pylist(), k), strict=True):
                     if a == b:
                         centre, own = a, other
                     elif a == centre:
@@ -160,14 +160,14 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame
     return ordered.mapInArrow(compare, "a long, b long")
 
 
-def texts_of(nodes: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def texts_of(nodes: DataFrame, sets: DataFrame, docs: DataFrame, percent: int, k: int) -> DataFrame:
     """(node, text, spare): one document's text for each node, and how many keys its set can do without."""
     owners = sets.join(nodes, "node").groupBy("node").agg(F.min(id_key(F.col("doc_id"))).alias("id"))
     wanted = docs.select(id_key(F.col("doc_id")).alias("id"), "text").join(owners, "id")
 
     def start():
         def work(texts: list) -> tuple:
-            sets = shingle_sets(texts)
+            sets = shingle_sets(texts, k)
             return [set_hash(s) if len(s) else None for s in sets], [sketch_keys(s, percent)[1] if len(s) else 0 for s in sets]
 
         return work
@@ -202,7 +202,7 @@ def joined_in_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
         label = least[least]
 
 
-def crowd_links(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def crowd_links(members: DataFrame, texts: DataFrame, percent: int, k: int) -> DataFrame:
     """Links (a, b) that join the similar sets of crowds, whose members have most keys in common with many others.
 
     Such texts can only be told apart by comparing all of them. Each pair of
@@ -217,14 +217,14 @@ def crowd_links(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame
 
     def compare(group: pa.Table) -> pa.Table:
         nodes = group.column("node").to_numpy()
-        label = joined_in_block(shingle_sets(group.column("text").to_pylist()), percent)
+        label = joined_in_block(shingle_sets(group.column("text").to_pylist(), k), percent)
         apart = label != np.arange(len(label))
         return pa.table({"a": nodes[label[apart]], "b": nodes[apart]})
 
     return rows.groupBy("root", "i", "j").applyInArrow(compare, "a long, b long")
 
 
-def linked_sets(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def linked_sets(docs: DataFrame, sets: DataFrame, percent: int, k: int) -> DataFrame:
     """(node, root) for all sets that have a similar, different set.
 
     All sets that share a key are compared with the least of them. Where this
@@ -234,12 +234,12 @@ def linked_sets(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     rest are crowds of texts that are almost similar, compared in blocks.
     """
     same = Window.partitionBy("key")
-    rows = key_rows(docs, percent).repartition("key").withColumn("low", F.min("node").over(same)).withColumn("high", F.max("node").over(same))
+    rows = key_rows(docs, percent, k).repartition("key").withColumn("low", F.min("node").over(same)).withColumn("high", F.max("node").over(same))
     shared = rows.where("low <> high or more is not null")
     members = staged(shared.select("key", F.explode(F.concat(F.array("node"), F.coalesce("more", F.array().cast("array<long>")))).alias("node")).distinct(), "members")
-    texts = texts_of(members.select("node").distinct(), sets, docs, percent)
+    texts = texts_of(members.select("node").distinct(), sets, docs, percent, k)
     stars = members.withColumn("a", F.min("node").over(same)).where("node <> a").select("a", F.col("node").alias("b"))
-    roots = staged(components(similar_pairs(staged(stars.distinct(), "pairs"), texts, percent)), "roots")
+    roots = staged(components(similar_pairs(staged(stars.distinct(), "pairs"), texts, percent, k)), "roots")
 
     rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     centred = rooted.withColumn("centre", F.min(F.struct("node", "root")).over(same)).withColumn("stray", F.col("root") != F.col("centre.root"))
@@ -250,32 +250,32 @@ def linked_sets(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     pairs = few.where("stray").join(others, "key").where("root <> other").select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
     left_out = many.groupBy("node").agg(F.count("*").alias("keys")).join(texts.select("node", "spare"), "node").where("keys > spare")
     crowded = staged(many.join(left_out.select("node"), "node", "left_semi").select("key", "node"), "crowded")
-    found = similar_pairs(staged(pairs.distinct(), "pairs"), texts, percent).unionAll(crowd_links(crowded, texts, percent))
+    found = similar_pairs(staged(pairs.distinct(), "pairs"), texts, percent, k).unionAll(crowd_links(crowded, texts, percent, k))
     return staged(components(roots.select(F.col("root").alias("a"), F.col("node").alias("b")).unionAll(found)), "roots")
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, k: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id, n_shingles and component_id, the least doc_id that links lead to, for every document.
 
     Two documents are linked when they share at least ``percent`` percent of
-    their shingles. Null and empty texts have none and are linked with
+    their shingles of ``k`` words. Null and empty texts have none and are linked with
     nothing. Repeated rows are linked like any equal texts; a null id is
     never a component's id unless it stands alone; other columns are not used.
     """
-    sets = staged(document_sets(docs), "document-sets")
-    roots = linked_sets(docs, sets, percent)
+    sets = staged(document_sets(docs, k), "document-sets")
+    roots = linked_sets(docs, sets, percent, k)
     grouped = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     return grouped.join(least, "root", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
 
 
-def remove_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def remove_near_duplicates(docs: DataFrame, percent: int = PERCENT, k: int = SHINGLE_WORDS) -> DataFrame:
     """One document of each group of near duplicates: the one with the least doc_id.
 
     Documents without words all stay. Of rows equal in id and text one stays.
     """
-    sets = staged(document_sets(docs), "document-sets")
-    grouped = sets.where("node is not null").join(linked_sets(docs, sets, percent), "node", "left")
+    sets = staged(document_sets(docs, k), "document-sets")
+    grouped = sets.where("node is not null").join(linked_sets(docs, sets, percent, k), "node", "left")
     keyed = grouped.select(F.coalesce("root", "node").alias("root"), F.struct(id_key(F.col("doc_id")).alias("_id"), F.col("hash").alias("_hash")).alias("key"))
     least = keyed.groupBy("root").agg(F.min("key").alias("least"))
     gone = keyed.join(least, "root").where("key <> least").select("key.*").distinct()

@@ -59,11 +59,11 @@ def repeated_passages(rows, size):
     return out
 
 
-def near_groups(rows, percent=85):
+def near_groups(rows, percent=85, k=4):
     sets = {}
     for doc, text in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
-        sets[doc] = {tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))} if words else set()
+        sets[doc] = {tuple(words[i : i + k]) for i in range(max(1, len(words) - k + 1))} if words else set()
     group = {doc: doc for doc in sets}
     for a in sorted(sets):
         for b in sorted(sets):
