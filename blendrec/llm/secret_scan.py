@@ -47,14 +47,28 @@ CLASSES = (
     CharacterClass("random_text", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-", 3.6),
 )
 WINDOW = 20
-#: Strings that are no credentials, however mixed: words and paths of words, numbers, UUIDs, dates, placeholders.
+#: Strings that are no credentials, however mixed: numbers, UUIDs, dates, placeholders.
 ALLOWED = (
-    r"^[A-Za-z]*([+/_-]+[A-Za-z]*)*$",
     r"^[0-9+/_-]+$",
     r"^[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$",
-    r"^/?([A-Za-z]+[0-9]{0,4}[/_-])*[A-Za-z]+[0-9]{0,4}$",
     r"(?i)example|placeholder|xxxx|0123456789|abcdefgh",
 )
+#: Forms of words and paths of words; these are no credentials where the letters look like words, too.
+WORD_FORMS = (
+    r"^[A-Za-z]*([+/_-]+[A-Za-z]*)*$",
+    r"^/?([A-Za-z]+[0-9]{0,4}[/_-])*[A-Za-z]+[0-9]{0,4}$",
+)
+#: The letters that often follow each letter in English, French, German and Spanish words and in identifiers.
+FOLLOWERS = {
+    "a": "abcdegilmnoprstuvy", "b": "aeloruy", "c": "aehiklotu", "d": "aeiosu", "e": "abcdefghilmnopqrstuvwxz", "f": "eiort", "g": "aehir",
+    "h": "abehilnorst", "i": "abcdefgilmnoprstv", "j": "a", "k": "ei", "l": "aeilosuy", "m": "aeiop", "n": "abcdeghiklmnopqrstuvy",
+    "o": "abcdefgilmnoprstuvw", "p": "aefiloprtuy", "q": "u", "r": "abcdeghiklmnorstuy", "s": "acdeghilmoprstu", "t": "abehilorstuwyz",
+    "u": "abceilmnoprstx", "v": "aeio", "w": "aehio", "x": "et", "y": "o", "z": "eu",
+}
+#: Words have at least this percentage of such pairs; about one in three pairs of random letters is one.
+WORD_PAIRS = 75
+#: A part with so many letters must look like words on its own.
+LONG_PART = 12
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int,value:string>>"
 
 
@@ -114,13 +128,33 @@ def any_of(conditions) -> Column:
     return reduce(lambda a, b: a | b, conditions)
 
 
+def looks_like_words(value: Column) -> Column:
+    """Whether a string's letters, and those of each long part, follow each other as in words.
+
+    Words in camel case are judged one by one; capitals around a single small letter are in none.
+    """
+
+    def common(part: Column) -> Column:
+        words = F.regexp_replace(part, "(?<=[a-z])(?=[A-Z])", " ")
+        pairs = "|".join(f"{a}(?=[{b}])" for a, b in FOLLOWERS.items())
+        return F.regexp_count(words, F.lit(f"(?i){pairs}")) * 100 >= F.regexp_count(words, F.lit("[A-Za-z](?=[A-Za-z])")) * WORD_PAIRS
+
+    parts = F.regexp_extract_all(value, F.lit(f"[A-Za-z]{{{LONG_PART},}}"), F.lit(0))
+    return ~value.rlike("[A-Z][a-z][A-Z]") & F.forall(F.concat(F.array(value), parts), common)
+
+
+def allowed(value: Column) -> Column:
+    """Whether a string is of a form that no credential has."""
+    return any_of(value.rlike(a) for a in ALLOWED) | (any_of(value.rlike(w) for w in WORD_FORMS) & looks_like_words(value))
+
+
 def random_strings(text: Column, known: Column) -> Column:
     """Strings that look random, are not allowed and do not overlap a known credential."""
     either = CLASSES[-1].alphabet
     run = f"(?<![{either}])[{either}]{{{WINDOW},}}"
     found = F.filter(
         spans(text, run, "", len(PATTERNS)),
-        lambda s: ~any_of(s["value"].rlike(a) for a in ALLOWED) & ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])),
+        lambda s: ~allowed(s["value"]) & ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])),
     )
 
     def classed(s: Column) -> Column:
