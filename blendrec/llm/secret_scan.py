@@ -149,12 +149,12 @@ def allowed(value: Column) -> Column:
 
 
 def random_strings(text: Column, known: Column) -> Column:
-    """Strings that look random, are not allowed and do not overlap a known credential."""
+    """Strings that look random, are not allowed and do not lie within a known credential."""
     either = CLASSES[-1].alphabet
     run = f"(?<![{either}])[{either}]{{{WINDOW},}}"
     found = F.filter(
         spans(text, run, "", len(PATTERNS)),
-        lambda s: ~allowed(s["value"]) & ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])),
+        lambda s: ~allowed(s["value"]) & ~F.exists(known, lambda k: (k["start"] <= s["start"]) & (s["end"] <= k["end"])),
     )
 
     def classed(s: Column) -> Column:
