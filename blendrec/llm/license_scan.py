@@ -33,6 +33,41 @@ TEMPLATES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    *(
+        (f"CC-{code}-{version}", f"This work is licensed under a Creative Commons {name} {version} {area} License.")
+        for version, area, kinds in (
+            ("4.0", "International", ("BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")),
+            ("3.0", "Unported", ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")),
+        )
+        for code in kinds
+        for name in ["-".join({"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives" if version == "4.0" else "NoDerivs"}[c] for c in code.split("-"))]
+    ),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("LGPL", "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("AGPL", "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
+    *(
+        (f"{code}-{spdx}", f"under the terms of the GNU {name} Public License as published by the Free Software Foundation, either version {version} of the License")
+        for code, name, spdx, version in (
+            ("GPL", "General", "2.0", "2"), ("GPL", "General", "3.0", "3"), ("LGPL", "Lesser General", "2.1", "2.1"),
+            ("LGPL", "Lesser General", "3.0", "3"), ("AGPL", "Affero General", "3.0", "3"),
+        )
+    ),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Zlib", "In no event will the authors be held liable for any damages arising from the use of this software"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    # Titles of full license texts.
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    ("CC0-1.0", "CC0 1.0 Universal Statement of Purpose"),
+    ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
 )
 FOUND = "array<struct<license:string,containment:double,start:int>>"
 
@@ -70,12 +105,18 @@ def required_word(text: str) -> str:
     return max((w for w in split if sum(w in r for r in runs) > (1 - MIN_CONTAINMENT) * len(runs)), key=len)
 
 
-def template_index(spark: SparkSession, templates) -> list[tuple[str, list[int], list[int]]]:
-    """(license, distinct shingles, band keys) of each template, hashed as texts are."""
+def version_runs(name: str, text: str) -> list[int]:
+    """Places of a template's shingles that have a number of the license's version."""
+    split, version = re.findall("[a-z0-9]+", text.lower()), re.findall("[0-9]+", name)
+    return [i for i in range(max(1, len(split) - SHINGLE_WORDS + 1)) if set(version) & set(split[i : i + SHINGLE_WORDS])]
+
+
+def template_index(spark: SparkSession, templates) -> list[tuple[str, list[int], list[int], list[int]]]:
+    """(license, distinct shingles, those with its version, band keys) of each template, hashed as texts are."""
     rows = spark.createDataFrame([(i, n, t) for i, (n, t) in enumerate(templates)], "i int, license string, text string")
-    hashed = rows.withColumn("own", F.array_distinct(shingles(words(F.col("text"))))).withColumn("all", permuted(F.col("own")))
+    hashed = rows.withColumn("every", shingles(words(F.col("text")))).withColumn("own", F.array_distinct("every")).withColumn("all", permuted(F.col("own")))
     longest = max(len(t.split()) for _, t in templates)
-    return [(r.license, r.own, r.keys) for r in hashed.withColumn("keys", bands(F.col("all"), F.lit(1), 2 * longest)).orderBy("i").collect()]
+    return [(r.license, r.own, [r.every[i] for i in version_runs(r.license, r.text)], r.keys) for r in hashed.withColumn("keys", bands(F.col("all"), F.lit(1), 2 * longest)).orderBy("i").collect()]
 
 
 def find_licenses(docs: DataFrame, templates=TEMPLATES, text: str = "text") -> DataFrame:
@@ -98,10 +139,10 @@ def find_licenses(docs: DataFrame, templates=TEMPLATES, text: str = "text") -> D
         .withColumn("_hashed", F.when(F.size("_shingles") > 0, permuted(own)))
     )
     none = F.from_json(F.lit("[]"), FOUND)
-    lengths = sorted({len(s) for _, s, _ in index})
+    lengths = sorted({len(s) for _, s, _, _ in index})
     for n in lengths:
         marked = marked.withColumn(f"_windows{n}", F.when(hashed.isNotNull(), windows(own, hashed, F.col("_near"), n)))
-    matches = F.concat(*(F.array(best_match(own, F.col(f"_windows{len(s)}"), name, s, keys)) for name, s, keys in index))
+    matches = F.concat(*(F.array(best_match(own, F.col(f"_windows{len(s)}"), name, s, version, keys)) for name, s, version, keys in index))
     verified = F.filter(matches, lambda m: m["containment"] >= MIN_CONTAINMENT)
     temporary = ["_words", "_near", "_shingles", "_hashed", *(f"_windows{n}" for n in lengths)]
     return marked.withColumn("licenses", F.when(hashed.isNotNull(), verified.cast(FOUND)).otherwise(none)).drop(*temporary)
@@ -120,15 +161,18 @@ def windows(own: Column, hashed: Column, near: Column, length: int) -> Column:
     return F.transform(held, lambda s: F.struct(s.alias("start"), bands(hashed, s, length).alias("keys")))
 
 
-def best_match(own: Column, places: Column, name: str, template: list[int], keys: list[int]) -> Column:
-    """The place near a retrieved window that has most of a template's shingles."""
+def best_match(own: Column, places: Column, name: str, template: list[int], version: list[int], keys: list[int]) -> Column:
+    """The place near a retrieved window that has most of a template's shingles, and all with its version."""
     n = len(template)
     wanted, bound = F.array(*map(F.lit, template)), F.array(*map(F.lit, keys))
 
     def verify(p: Column) -> Column:
         first = F.greatest(p["start"] - n // 2, F.lit(1))
-        shared = F.size(F.array_intersect(wanted, F.slice(own, first, F.lit(2 * n))))
-        return F.struct((shared / F.lit(n)).alias("containment"), (-first).alias("before"))
+        common = F.array_intersect(wanted, F.slice(own, first, F.lit(2 * n)))
+        share = F.size(common) / F.lit(n)
+        if version:
+            share = F.when(F.size(F.array_except(F.array(*map(F.lit, version)), common)) == 0, share).otherwise(0.0)
+        return F.struct(share.alias("containment"), (-first).alias("before"))
 
     best = F.array_max(F.transform(F.filter(places, lambda p: F.arrays_overlap(p["keys"], bound)), verify))
     return F.struct(F.lit(name).alias("license"), best["containment"].alias("containment"), (-best["before"] - 1).alias("start"))
