@@ -1,10 +1,8 @@
 """Remove long word passages that occur in an earlier document.
 
-Runs of ``window`` words are the edges of a De Bruijn graph. Neighbouring
-edges with the same anchor are compacted into one path at once; a join of all
-paths by anchor tells which repeat without branching, and only where paths
-branch are single edges compared. Their places in the documents then give the
-repeated passages.
+Every run of ``min_words`` words is a window with a hash. Neighbouring windows
+with the same anchor are compared as one; only where these differ are single
+windows compared. Their places in the documents then give the repeated passages.
 """
 
 from __future__ import annotations
