@@ -72,6 +72,10 @@ def word_spans(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return turns[::2], turns[1::2]
 
 
+#: Windows in a run, at most: their number is stored in eight bits.
+MOST_IN_RUN = 255
+
+
 def runs(values: np.ndarray, bounds: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
     """All windows of several sequences laid end to end, grouped by anchor.
 
@@ -91,7 +95,9 @@ def runs(values: np.ndarray, bounds: np.ndarray, window: int, gram: int) -> tupl
         inside[max(0, end - window + 1) : end] = False
     inside[n] = False
     new = inside[:n].copy()
-    new[1:] &= (anchor[1:] != anchor[:-1]) | ~inside[: n - 1]
+    # Long runs are split at distances from the anchor, so equal texts are split alike.
+    part = (anchor - np.arange(n)) // MOST_IN_RUN
+    new[1:] &= (anchor[1:] != anchor[:-1]) | (part[1:] != part[:-1]) | ~inside[: n - 1]
     first = np.flatnonzero(new)
     stop = np.concatenate([new[1:], [True]]) | ~inside[1:]
     last = np.flatnonzero(stop & inside[:n])

@@ -10,7 +10,7 @@ from . import brute_force as bf
 ROWS = bf.sample_rows()
 
 
-@pytest.mark.parametrize("size", [100, 30])
+@pytest.mark.parametrize("size", [100, 30, 600])
 def test_repeated_bytes_equal_brute_force(spark, size):
     got = {r.doc_id: r for r in remove_repeated_bytes(bf.corpus(spark, ROWS).repartition(5), size).collect()}
     want = bf.repeated_bytes(ROWS, size)
