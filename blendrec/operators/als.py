@@ -18,6 +18,7 @@ from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blendrec import session
 from blendrec.operators.blend import observed_blend, predicted_blend, scored_columns
@@ -78,10 +79,10 @@ def _num_blocks(rows: int, parallelism: int) -> int:
     return max(1, min(math.ceil(rows / ROWS_PER_BLOCK), 2 * parallelism), math.ceil(rows / MOST_PER_BLOCK))
 
 
-def _id_codes(training: DataFrame, key: str, lo: int | None, hi: int | None) -> DataFrame | None:
-    """ALS needs 32-bit ids. Ids are used as they are when they fit; otherwise
-    they are given dense codes."""
-    if lo is None or (lo >= 0 and hi <= INT_MAX):
+def _id_codes(training: DataFrame, key: str, lo: int | str | None, hi: int | str | None) -> DataFrame | None:
+    """ALS needs 32-bit ids. Whole numbers are used as they are when they fit;
+    larger ones and texts are given dense codes."""
+    if lo is None or (not isinstance(lo, str) and lo >= 0 and hi <= INT_MAX):
         return None
     return dense_index(training, key, "_code").select(key, F.col("_code").cast("int"))
 
@@ -106,36 +107,37 @@ def _dot(u: Column, v: Column) -> Column:
 
 
 @dataclass(frozen=True)
-class MultiCriteriaModel:
-    """Fitted per-criterion models; immutable, scoring returns new frames."""
+class FactorModel:
+    """Scores pairs with the factors of one model per criterion; immutable, scoring returns new frames.
+
+    Where the factors come from is up to the subclasses.
+    """
 
     criteria: tuple[str, ...]
     weights: dict[str, float]
-    models: dict[str, ALSModel]
-    user_codes: DataFrame | None = None
-    item_codes: DataFrame | None = None
-    params: ALSParams = field(default_factory=ALSParams)
-    user: str = USER
-    item: str = ITEM
-    _tables: dict = field(default_factory=dict, compare=False, repr=False)
+    params: ALSParams = field(default_factory=ALSParams, kw_only=True)
+    user: str = field(default=USER, kw_only=True)
+    item: str = field(default=ITEM, kw_only=True)
+    _tables: dict = field(default_factory=dict, compare=False, repr=False, kw_only=True)
 
     def user_factors(self, criterion: str) -> DataFrame:
         """(id, features) of one criterion's users."""
-        return _factors(self.models[criterion].userFactors, self.user, self.user_codes)
+        raise NotImplementedError
 
     def item_factors(self, criterion: str) -> DataFrame:
         """(id, features) of one criterion's items."""
-        return _factors(self.models[criterion].itemFactors, self.item, self.item_codes)
+        raise NotImplementedError
 
     def factors(self) -> DataFrame:
-        """(criterion, side, id, features) of every model."""
-        parts = []
-        for c in self.criteria:
-            parts.append(self.user_factors(c).select(F.lit(c).alias("criterion"), F.lit("user").alias("side"), "id", "features"))
-            parts.append(self.item_factors(c).select(F.lit(c).alias("criterion"), F.lit("item").alias("side"), "id", "features"))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+        """(criterion, side, id, features) of every model; ids are texts if either key is one."""
+        sides = {"user": self.user_factors, "item": self.item_factors}
+        parts = [(c, side, get(c)) for c in self.criteria for side, get in sides.items()]
+        as_text = any(isinstance(f.schema["id"].dataType, T.StringType) for _, _, f in parts)
+        out = None
+        for c, side, f in parts:
+            key = F.col("id").cast("string") if as_text else F.col("id")
+            part = f.select(F.lit(c).alias("criterion"), F.lit(side).alias("side"), key.alias("id"), "features")
+            out = part if out is None else out.unionByName(part)
         return out
 
     def _merged(self, side: str, key: str) -> DataFrame:
@@ -185,10 +187,26 @@ class MultiCriteriaModel:
         return scored.select(*[c for c in cols if c in scored.columns])
 
 
+@dataclass(frozen=True)
+class MultiCriteriaModel(FactorModel):
+    """The models as MLlib fitted them, with the codes it knows the ids by."""
+
+    models: dict[str, ALSModel]
+    user_codes: DataFrame | None = None
+    item_codes: DataFrame | None = None
+
+    def user_factors(self, criterion: str) -> DataFrame:
+        return _factors(self.models[criterion].userFactors, self.user, self.user_codes)
+
+    def item_factors(self, criterion: str) -> DataFrame:
+        return _factors(self.models[criterion].itemFactors, self.item, self.item_codes)
+
+
 class MultiCriteriaALS:
     """Estimator: one independent ALS per criterion on the same training rows.
 
-    ``user`` and ``item`` name the key columns, which hold whole numbers.
+    ``user`` and ``item`` name the key columns, which hold whole numbers or
+    texts. Texts are compared exactly.
     """
 
     def __init__(
@@ -219,7 +237,9 @@ class MultiCriteriaALS:
                 models = dict(zip(self.criteria, fitted))
         finally:
             data.unpersist()
-        return MultiCriteriaModel(self.criteria, dict(self.weights), models, user_codes, item_codes, self.params, user, item)
+        return MultiCriteriaModel(
+            self.criteria, dict(self.weights), models, user_codes, item_codes, params=self.params, user=user, item=item
+        )
 
 
 def fit_criterion(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from blendrec import session, tables
 from blendrec.functions import all_given
 from blendrec.operators import blend, prepare, versions
-from blendrec.spec import CRITERIA, RAW_USER, USER
+from blendrec.spec import CRITERIA, RAW_ITEM, RAW_USER, USER
 
 _LOCK = threading.Lock()
 _PREPARED: dict = {}
@@ -26,6 +26,11 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest(spark, data_dir).where(all_given(CRITERIA))
 
 
+def complete_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered record with a beer, a reviewer name and five ratings, repeats included."""
+    return tables.reviews(spark, data_dir).where(all_given(CRITERIA, other=(RAW_ITEM, RAW_USER)))
+
+
 def prepared(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(prepared ratings, user dictionary) computed from every raw review row.
 

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blendrec import tables
-from blendrec.operators import als, catalogue, evaluate, recommend
+from blendrec import session, tables
+from blendrec.operators import als, backtest, catalogue, evaluate, fold_in, recommend
 from blendrec.operators.blend import observed_blend, predicted_blend
 from blendrec.plans import common
-from blendrec.spec import CRITERIA, DEFAULT_WEIGHTS, ITEM, OBSERVED_BLEND, PREDICTED_BLEND, USER, prediction_col
+from blendrec.sources import models as stored
+from blendrec.spec import CRITERIA, DEFAULT_WEIGHTS, ITEM, OBSERVED_BLEND, PREDICTED_BLEND, RAW_ITEM, RAW_USER, USER, prediction_col
 
 _CACHE: dict = {}
 _KEY_LOCKS: dict = {}
@@ -20,6 +22,8 @@ _LOCK = threading.Lock()
 
 HELDOUT_TOP_N = 5
 CATALOGUE_TOP_K = 10
+# Reviewers with a record delivered from this day on get new factors.
+REFRESH_SINCE = dt.date(2025, 1, 1)
 GRID = [(0.01, 5), (0.01, 10), (0.1, 5), (0.1, 10)]
 # Settings trained at the same time; each already runs its five fits side by side.
 GRID_PARALLELISM = 2
@@ -91,6 +95,49 @@ def catalogue_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.catalogue_top_k(model, training, CATALOGUE_TOP_K)
 
 
+def refresh_user_factors(spark: SparkSession, data_dir: str, since: dt.date = REFRESH_SINCE) -> DataFrame:
+    """Factors of the reviewers who came (back) since a day, against the models trained on what was delivered before.
+
+    The beers' factors stay as trained and are returned, too.
+    """
+    rows = common.complete_records(spark, data_dir).select(RAW_USER, RAW_ITEM, *CRITERIA, "load_date")
+    model = als.MultiCriteriaALS(user=RAW_USER, item=RAW_ITEM).fit(rows.where(F.col("load_date") < F.lit(since)))
+    back = rows.where(F.col("load_date") >= F.lit(since)).select(RAW_USER).distinct()
+    users = fold_in.fold_in_users(model, rows.join(back, RAW_USER, "left_semi"))
+    items = model.factors().where("side = 'item'")
+    return items.unionByName(users.select("criterion", F.lit("user").alias("side"), "id", "features"))
+
+
+def brewery_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five breweries for each reviewer to try, by models of reviewers and breweries instead of beers."""
+    rows = common.complete_records(spark, data_dir).where("brewery_id IS NOT NULL").select(RAW_USER, "brewery_id", *CRITERIA)
+    model = als.MultiCriteriaALS(user=RAW_USER, item="brewery_id").fit(rows)
+    best = catalogue.catalogue_top_k(model, rows, HELDOUT_TOP_N)
+    names = tables.breweries(spark, data_dir).select("brewery_id", "brewery_name")
+    return best.join(names, "brewery_id", "left").select(RAW_USER, "position", "brewery_id", "brewery_name", PREDICTED_BLEND)
+
+
+def score_names(model: stored.StoredModel, rows: DataFrame) -> DataFrame:
+    """Score rows of reviewer names and beers with an exported model; names are looked up in its own dictionary."""
+    known = rows.join(model.dictionary(), RAW_USER)
+    scored = predicted_blend(observed_blend(model.predict(known), model.weights), model.weights)
+    return scored.select(RAW_USER, ITEM, OBSERVED_BLEND, PREDICTED_BLEND)
+
+
+def model_factor_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the trained models as a version of a model folder, then score the held-out rows from the folder alone."""
+    model, _, test, dictionary = trained(spark, data_dir)
+    folder = session.run_dir(spark, "models")
+    stored.write_model(model, dictionary, folder)
+    named = test.join(dictionary, USER).select(RAW_USER, ITEM, *CRITERIA)
+    return score_names(stored.read_model(spark, folder), named)
+
+
+def temporal_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year by year: how well do models of what had arrived by New Year predict that year's reviews?"""
+    return backtest.by_year(tables.reviews(spark, data_dir))
+
+
 def als_parameter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out blend RMSE for each (regularisation, iterations) setting, next to the
     RMSE of always predicting the training mean of the observed blend."""

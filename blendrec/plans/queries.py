@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendrec import session, tables
-from blendrec.operators import blend, prepare, recommend, stats, versions
+from blendrec.operators import blend, prepare, recommend, regression, similarity, stats, versions
 from blendrec.plans import common, jobs
 from blendrec.sources import files, schemas
 from blendrec.spec import CRITERIA, ITEM, OBSERVED_BLEND, PREDICTED_BLEND, USER
@@ -76,6 +76,19 @@ def criteria_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.criteria_correlation(common.current(spark, data_dir))
 
 
+def criteria_weights_by_style(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly taste, appearance, palate and aroma drive the overall rating in each beer style."""
+    drivers = [c for c in CRITERIA if c != "review_overall"]
+    names = [c.replace("review_", "weight_") for c in drivers]
+    return regression.fit_by_group(common.current(spark, data_dir), "beer_style", "review_overall", drivers, names, "n_reviews")
+
+
+def similar_beers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every beer, the ten beers that the same reviewers like and dislike most alike."""
+    ratings, _ = common.prepared(spark, data_dir)
+    return similarity.similar_items(blend.observed_blend(ratings), USER, ITEM, OBSERVED_BLEND)
+
+
 def top_beers_per_style(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within each style, the ten best beers by mean blend among beers with at least ten reviews."""
     return stats.top_beers_per_style(common.current(spark, data_dir))

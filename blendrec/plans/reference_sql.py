@@ -455,3 +455,41 @@ SELECT review_id, review_profilename, beer_beerid, review_taste, review_appearan
 FROM beer_reviews WHERE beer_beerid IS NOT NULL AND review_profilename IS NOT NULL AND {_GIVEN}
 """
 DAILY_PARTITION_OVERWRITE = PARTITIONED_REVIEWS_TABLE
+
+SIMILAR_BEERS = f"""
+WITH {_PREPARED}, scores AS (
+  SELECT user_id, beer_id, avg({_BLEND}) AS score FROM prepared GROUP BY user_id, beer_id
+), centred AS (
+  SELECT user_id, beer_id, score - avg(score) OVER (PARTITION BY user_id) AS d FROM scores
+), deviations AS (
+  SELECT user_id, beer_id, CASE WHEN abs(d) <= 1e-9 THEN 0.0 ELSE d END AS d FROM centred
+), lengths AS (
+  SELECT beer_id, sqrt(sum(d * d)) AS length FROM deviations GROUP BY beer_id HAVING sum(d * d) > 0
+), pairs AS (
+  SELECT x.beer_id AS beer_id, y.beer_id AS similar_beer_id, sum(x.d * y.d) AS product, count(*) AS n_shared
+  FROM deviations x JOIN deviations y ON x.user_id = y.user_id AND x.beer_id <> y.beer_id
+  GROUP BY ALL HAVING count(*) >= 3
+), rated AS (
+  SELECT p.beer_id, p.similar_beer_id, round(p.product / a.length / b.length, 9) AS similarity, p.n_shared
+  FROM pairs p JOIN lengths a ON a.beer_id = p.beer_id JOIN lengths b ON b.beer_id = p.similar_beer_id
+), ranked AS (
+  SELECT beer_id, row_number() OVER (PARTITION BY beer_id ORDER BY similarity DESC, similar_beer_id) AS position,
+         similar_beer_id, similarity, n_shared
+  FROM rated WHERE similarity > 0
+)
+SELECT * FROM ranked WHERE position <= 10
+"""
+
+CONSOLIDATED_RATINGS = f"""
+WITH {_CURRENT}, merged AS (
+  SELECT beer_id, min(beer_id) OVER (PARTITION BY brewery_id, beer_name, beer_style) AS merged_id FROM beers
+), rated AS (
+  SELECT r.*, coalesce(m.merged_id, r.beer_beerid) AS beer_id
+  FROM current_reviews r LEFT JOIN merged m ON m.beer_id = r.beer_beerid
+  WHERE review_profilename IS NOT NULL
+)
+SELECT review_profilename, beer_id, review_taste, review_appearance, review_palate, review_aroma, review_overall,
+       review_time AS last_review_time, count(*) OVER (PARTITION BY review_profilename, beer_id) AS n_reviews
+FROM rated
+QUALIFY row_number() OVER (PARTITION BY review_profilename, beer_id ORDER BY review_time DESC, review_id DESC) = 1
+"""

@@ -63,12 +63,18 @@ def partitioned_reviews_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.create_partitioned_table(complete_reviews(tables.reviews(spark, data_dir)), name, ["load_date"], path)
 
 
+def load_by_day(drops: DataFrame, name: str) -> None:
+    """Load each drop day on its own, in ascending order, replacing only that day's partition."""
+    for (day,) in sorted(drops.select("load_date").distinct().collect()):  # calendar days
+        catalog.overwrite_partitions(drops.where(F.col("load_date") == F.lit(day)), name)
+
+
 def daily_partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load drops into the day-partitioned table, replacing only each load's days, then
     reload the latest day and the earliest day; the table must equal one full load.
 
     The backfill is one dynamic-overwrite load of every day, which replaces
-    exactly the partitions present, as a day-by-day loop would, without one
+    exactly the partitions present, as ``load_by_day`` would, without one
     job per day.
     """
     complete = complete_reviews(tables.reviews(spark, data_dir))
@@ -78,5 +84,5 @@ def daily_partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     first_day, last_day = complete.agg(F.min("load_date"), F.max("load_date")).first()
     for day in (last_day, first_day):
         if day is not None:
-            catalog.overwrite_partitions(complete.where(F.col("load_date") == F.lit(day)), name)
+            load_by_day(complete.where(F.col("load_date") == F.lit(day)), name)
     return spark.table(name)

@@ -24,6 +24,9 @@ REVIEWS = T.StructType(
     ]
 )
 
+#: The export's text columns, whatever their values look like.
+REVIEW_TEXTS = tuple(f.name for f in REVIEWS.fields if isinstance(f.dataType, T.StringType))
+
 PREPARED = T.StructType(
     [
         T.StructField("beer_id", T.LongType()),

@@ -214,10 +214,10 @@ def test_other_key_columns_and_ids_beyond_32_bits(spark, trained):
 def test_catalogue_search_breaks_ties_by_id_and_skips_rated_beers():
     import pyarrow as pa
 
-    users = pa.table({"id": [7, 8], "vec": pa.array([[1.0, 0.0], [0.0, 0.0]], pa.list_(pa.float32())), "rated": pa.array([[5], []], pa.list_(pa.int64()))})
+    users = pa.table({"user": [7, 8], "vec": pa.array([[1.0, 0.0], [0.0, 0.0]], pa.list_(pa.float32())), "rated": pa.array([[5], []], pa.list_(pa.int64()))})
     best = catalogue.BestBeers(users, 2, np.array([0.5, 0.5]))
     for ids, vectors in (([9, 5], [[4.0, 0.0], [4.0, 0.0]]), ([3, 4], [[2.0, 0.0], [2.0, 1.0]]), ([1], [[-1.0, 0.0]])):
-        best.add(pa.RecordBatch.from_arrays([pa.array(ids), pa.array(vectors, pa.list_(pa.float32()))], ["id", "vec"]))
+        best.add(pa.RecordBatch.from_arrays([pa.array(ids), pa.array(vectors, pa.list_(pa.float32()))], ["beer", "vec"]))
     got = [tuple(r.values()) for r in best.rows().to_pylist()]
     assert got == [(7, 1, 9, 2.0), (7, 2, 3, 1.0), (8, 1, 1, 0.0), (8, 2, 3, 0.0)]
 

@@ -7,6 +7,8 @@ import os
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blendrec import tables
+from blendrec.plans import storage
 from blendrec.sources import catalog, files
 
 SCHEMA = T.StructType(
@@ -87,3 +89,26 @@ def test_partition_overwrite_replaces_only_present_days(spark, tmp_path):
     assert got == [(3, day2), (9, day1)]
     assert spark.conf.get(catalog.OVERWRITE_MODE) == before
     assert spark.table("t_days").where(F.col("load_date") == day2).count() == 1
+
+
+def test_inferred_columns_keep_every_value_as_written(spark, tmp_path):
+    # Made-up values that other types would change.
+    path = os.path.join(tmp_path, "odd.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("beer_name,price,at,n,x,mean,day\n2,1.50,2020-01-02T03:04:05Z,7,1.5,0.30000000000000004,2020-01-02\n3,2,2020-01-02T03:04:06Z,8,2.0,,\n")
+    got = files.read_reviews(spark, path)
+    assert [f.dataType.simpleString() for f in got.schema] == ["string", "string", "string", "bigint", "double", "double", "date"]
+    assert tuple(got.orderBy("n").first()) == ("2", "1.50", "2020-01-02T03:04:05Z", 7, 1.5, 0.1 + 0.2, dt.date(2020, 1, 2))
+
+
+def test_ten_daily_loads_equal_one_backfill(spark, sf001, tmp_path):
+    complete = storage.complete_reviews(tables.reviews(spark, sf001))
+    days = [r[0] for r in complete.groupBy("load_date").count().orderBy(F.col("count").desc(), "load_date").limit(10).collect()]
+    drops = complete.where(F.col("load_date").isin(days))
+    for name in ("t_loop", "t_backfill"):
+        catalog.create_empty_partitioned_table(spark, name, complete.schema, ["load_date"], os.path.join(tmp_path, name))
+    storage.load_by_day(drops, "t_loop")
+    storage.load_by_day(drops.where(F.col("load_date") == days[3]), "t_loop")
+    catalog.overwrite_partitions(drops, "t_backfill")
+    loop, backfill = (sorted(map(str, spark.table(t).collect())) for t in ("t_loop", "t_backfill"))
+    assert loop == backfill and len(loop) == drops.count()
