@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import heapq
 import random
 import re
 
@@ -72,3 +74,46 @@ def near_groups(rows, percent=85, k=4):
                 low, high = sorted((group[a], group[b]))
                 group = {d: low if g == high else g for d, g in group.items()}
     return {doc: (len(sets[doc]), group[doc]) for doc in sets}
+
+
+def conversation_audits(rows):
+    """{conv_id: (gaps, blank, duplicate, truncated, illegal, cost, audit, digest)} by trying edits in order of cost."""
+    allowed = {("", "s"), ("", "u"), ("s", "u"), ("u", "a"), ("a", "u")}
+
+    def cheapest(turns):
+        heap, done = [(0, "", 0, "", ())], set()
+        while True:
+            cost, audit, i, last, out = heapq.heappop(heap)
+            if i == len(turns) and last in ("", "a"):
+                return cost, audit, out
+            if (i, last) in done:
+                continue
+            done.add((i, last))
+            new = [r for r in ("user", "assistant") if (last, r[0]) in allowed]
+            for r in new:
+                heapq.heappush(heap, (cost + 5, audit + "I", i, r[0], (*out, f"{r}:")))
+            if i < len(turns):
+                role, text, fault = turns[i]
+                heapq.heappush(heap, (cost + 2, audit + "D", i + 1, last, out))
+                if fault not in ("blank", "duplicate"):
+                    extra = 5 if fault else 0
+                    if (last, role[:1]) in allowed:
+                        heapq.heappush(heap, (cost + extra, audit + "K", i + 1, role[:1], (*out, f"{role}:{text}")))
+                    for r in new:
+                        heapq.heappush(heap, (cost + extra + 1, audit + "R", i + 1, r[0], (*out, f"{r}:{text}")))
+
+    found = {}
+    for conv in {r[0] for r in rows}:
+        own = [(t is not None, t or 0, " " if r is None else r, " " if x is None else x) for c, t, r, x in rows if c == conv]
+        turns, seen = [], set()
+        for _, _, role, text in sorted(own):
+            end = text.rstrip(" \t\n\x0b\x0c\r")[-1:]
+            turns.append((role, text, "blank" if not end else "duplicate" if (role, text) in seen else "" if end in ".!?" else "truncated"))
+            seen.add((role, text))
+        numbers = {t for given, t, *_ in own if given}
+        gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+        illegal = sum(a[0][:1] + b[0][:1] not in ("su", "ua", "au") for a, b in zip(turns, turns[1:]))
+        cost, audit, out = cheapest(turns)
+        counts = [sum(t[2] == f for t in turns) for f in ("blank", "duplicate", "truncated")]
+        found[conv] = (gaps, *counts, illegal, cost, audit, hashlib.sha256("\n".join(out).encode()).hexdigest())
+    return found
