@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blendrec.llm import byte_dedup, decontamination, license_scan, near_duplicates, packing, passage_dedup, quality_model, quality_rules, secret_scan, token_files, tokens
+from blendrec.llm import byte_dedup, decontamination, license_scan, near_duplicates, packing, passage_dedup, personal_data, quality_model, quality_rules, secret_scan, token_files, tokens
 from blendrec.tables import read_table
 
 
@@ -84,3 +84,21 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are near copies of each other?"""
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which personal data does each document hold, and where?"""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"), keep=["doc_id"])
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("personal_data", lambda s: s["kind"] == kind)).cast("long")
+
+    plain = F.filter("personal_data", lambda s: s["kind"].isin(*personal_data.KINDS))
+    return found.select(
+        "doc_id",
+        *(count(k).alias(f"n_{k}") for k in personal_data.KINDS),
+        F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("personal_data")).alias("spans"),
+    )
