@@ -78,7 +78,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[0][used]), pa.array(totals[1][used])], ["bucket", "raw", "target"])
 
     known = trusted.where("doc_id is not null").select("doc_id").distinct().withColumn("_known", F.lit(True))
-    marked = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(known, "doc_id", "left")
+    # The same plan for few and for many trusted texts: both sides are shuffled once.
+    marked = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(known.hint("merge"), "doc_id", "left")
     counted = marked.select("text", F.coalesce("_known", F.lit(False)).alias("known")).mapInArrow(count, "bucket long, raw long, target long")
     # One row per bucket, whatever the size of the corpus.
     rows = counted.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).collect()
