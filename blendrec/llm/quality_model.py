@@ -56,22 +56,21 @@ def indicators(texts: list[bytes | None]) -> list[np.ndarray]:
     return out
 
 
-def fit_rows(texts: list[bytes | None], good: np.ndarray, cost: float = 1.0, epochs: int = 12) -> QualityModel:
-    """Fit to texts with labels (true: good). Without both labels, every text scores alike."""
+def fit_rows(features: list[np.ndarray], good: np.ndarray, cost: float = 1.0, epochs: int = 12) -> QualityModel:
+    """Fit to the indicators of texts with labels (true: good). Without both labels, every text scores alike."""
     if good.all() or not good.any():
         return QualityModel(np.zeros(FEATURES), np.zeros(FEATURES), 0.0 if not len(good) else 2.0 * good[0] - 1)
-    features = indicators(texts)
     counts = np.ones((2, FEATURES))
     for own, label in zip(features, good):
         counts[int(label), own] += 1
     shares = counts / counts.sum(axis=1, keepdims=True)
     ratios = np.log(shares[1] / shares[0])
-    rows = [ratios[own] / scale(ratios[own]) for own in features]
+    scales = [scale(ratios[own]) for own in features]
     sign, alpha = 2.0 * good - 1, np.zeros(len(good))
     weights, bias, order = np.zeros(FEATURES), 0.0, np.random.default_rng(0)
     for _ in range(epochs):
         for i in order.permutation(len(good)):
-            own, x = features[i], rows[i]
+            own, x = features[i], ratios[features[i]] / scales[i]
             gradient = sign[i] * (weights[own] @ x + bias) - 1
             new = min(max(alpha[i] - gradient / 2, 0.0), cost)  # each row and its bias term have length 1
             if new != alpha[i]:
@@ -93,14 +92,17 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -
     share = min(1.0, max_rows / max(total, 1))
     chosen = given.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < round(share * 1_000_000))
 
+    def start():
+        return lambda texts: [[own.astype("<u4").tobytes() for own in indicators(texts)]]
+
     def train(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pd.DataFrame({"doc_id": [], "text": [], "quality": []}), *groups]).sort_values(["doc_id", "text"])
-        texts = [None if t is None else bytes(t) for t in rows["text"]]
-        model = fit_rows(texts, rows["quality"].to_numpy(dtype=float) > 0)
+        rows = pd.concat([pd.DataFrame({"doc_id": [], "quality": [], "features": []}), *groups]).sort_values(["doc_id", "features"])
+        model = fit_rows([np.frombuffer(f, "<u4") for f in rows["features"]], rows["quality"].to_numpy(dtype=float) > 0)
         yield pd.DataFrame({"weights": [model.weights.tobytes()], "ratios": [model.ratios.tobytes()], "bias": [model.bias]})
 
-    # The chosen ids are max_rows at most, give or take the hash's spread.
-    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
+    # The chosen ids are max_rows at most, give or take the hash's spread. Their texts are read in
+    # parallel; the fitting task gets only the numbers of each text's indicators.
+    rows = map_texts(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), ["doc_id", "quality"], [field("features", "binary")], start)
     fitted = rows.repartition(1).mapInPandas(train, "weights binary, ratios binary, bias double").first()
     if fitted is None:
         return fit_rows([], np.zeros(0, bool))

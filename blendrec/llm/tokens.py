@@ -25,7 +25,7 @@ class Encoder:
     Texts with other or repeated white space are encoded in one piece.
     """
 
-    def __init__(self, path: str, max_words: int = 1_200_000):
+    def __init__(self, path: str, max_words: int = 400_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
