@@ -493,3 +493,14 @@ SELECT review_profilename, beer_id, review_taste, review_appearance, review_pala
 FROM rated
 QUALIFY row_number() OVER (PARTITION BY review_profilename, beer_id ORDER BY review_time DESC, review_id DESC) = 1
 """
+
+CURATED_REVIEWS = f"""
+WITH {_FLAGGED}, clean AS (
+  SELECT * FROM flagged WHERE NOT f_name AND NOT f_rating AND NOT f_scale AND NOT f_beer
+  QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY ingested_at DESC) = 1
+)
+SELECT c.review_id, c.review_profilename, c.beer_beerid AS beer_id, b.beer_name, b.beer_style, w.brewery_name, w.country,
+       c.review_time, c.ingested_at, c.review_taste, c.review_appearance, c.review_palate, c.review_aroma, c.review_overall,
+       {_BLEND} AS init_combined_rating
+FROM clean c JOIN beers b ON b.beer_id = c.beer_beerid LEFT JOIN breweries w ON w.brewery_id = b.brewery_id
+"""
