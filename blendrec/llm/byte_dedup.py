@@ -1,10 +1,8 @@
 """Remove long byte strings that occur earlier in the corpus.
 
-Ranks of ever longer strings decide what repeats, as when a suffix array is
-built by prefix doubling: places are sorted by the rank of a short string,
-then by the pair of it and the text around it, and what is still undecided by
-the full length. A place drops out as soon as its rank is unique. Places are
-first sampled by content, so that one in some thirty bytes is sorted.
+Windows of bytes are hashed and grouped in runs around anchors, places that are
+chosen by their content alone. Equal strings have the same anchors, so only runs
+that share one are compared.
 """
 
 from __future__ import annotations

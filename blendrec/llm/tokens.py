@@ -21,11 +21,12 @@ class Encoder:
 
     A byte-level BPE never merges across a line end or the space in front of
     a word, so a text's ids are those of its words in turn. Each distinct
-    word is encoded once and remembered, up to ``max_words`` at a time.
+    word is encoded once and remembered; beyond ``max_words``, those learned
+    last are forgotten after each call, as the common ones come early.
     Texts with other or repeated white space are encoded in one piece.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = 500_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -59,8 +60,6 @@ class Encoder:
         """Each text's ids as bytes; a null text has none."""
         whole = [(t or b"").decode() for t in texts]
         split = [t.replace(" ", "\x00 ").replace("\n", "\x00\n\x00").split("\x00") for t in whole]
-        if len(self.words) > self.max_words:
-            self.words = {"\n": self.marks["\n"]}
         self._learn(set().union(*split).difference(self.words))
         out = []
         for text, words in zip(whole, split, strict=True):
@@ -70,6 +69,8 @@ class Encoder:
                 out.append(b"".join(map(self.words.__getitem__, words)))
             except KeyError:  # white space that the tokenizer may group
                 out.append(self._ids(text).tobytes() if text else b"")
+        while len(self.words) > self.max_words:
+            self.words.popitem()
         return out
 
 
