@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendrec import session, tables
-from blendrec.operators import als, backtest, catalogue, evaluate, fold_in, recommend
+from blendrec.operators import als, backtest, catalogue, evaluate, fold_in, recommend, replay
 from blendrec.operators.blend import observed_blend, predicted_blend
 from blendrec.plans import common
 from blendrec.sources import models as stored
@@ -24,6 +24,8 @@ HELDOUT_TOP_N = 5
 CATALOGUE_TOP_K = 10
 # Reviewers with a record delivered from this day on get new factors.
 REFRESH_SINCE = dt.date(2025, 1, 1)
+# Requests from this instant on are replayed with models of what was known before it.
+REPLAY_SINCE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 GRID = [(0.01, 5), (0.01, 10), (0.1, 5), (0.1, 10)]
 # Settings trained at the same time; each already runs its five fits side by side.
 GRID_PARALLELISM = 2
@@ -138,6 +140,16 @@ def temporal_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.by_year(tables.reviews(spark, data_dir))
 
 
+def request_replay_job(spark: SparkSession, data_dir: str, since: dt.datetime = REPLAY_SINCE) -> DataFrame:
+    """How many of the beers that we would have suggested since a past day did the reviewers go on to review?"""
+    session.shared_dir(spark)
+    reviews = tables.reviews(spark, data_dir)
+    training = backtest.known_before(reviews, since).select(RAW_USER, RAW_ITEM, *CRITERIA).checkpoint()
+    model = als.MultiCriteriaALS(user=RAW_USER, item=RAW_ITEM).fit(training)
+    asked = tables.requests(spark, data_dir).where(F.col("requested_at") >= F.lit(since))
+    return replay.replay_requests(asked, reviews, training, model)
+
+
 def als_parameter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out blend RMSE for each (regularisation, iterations) setting, next to the
     RMSE of always predicting the training mean of the observed blend."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendrec import session, tables
-from blendrec.operators import blend, prepare, recommend, regression, similarity, stats, versions
+from blendrec.operators import blend, features, prepare, recommend, regression, similarity, stats, versions
 from blendrec.plans import common, jobs
 from blendrec.sources import files, schemas
 from blendrec.spec import CRITERIA, ITEM, OBSERVED_BLEND, PREDICTED_BLEND, USER
@@ -39,6 +39,11 @@ def review_edit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.edit_history(tables.reviews(spark, data_dir))
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known about each review's beer and reviewer when it was written, next to the blend to learn."""
+    return features.known_when_written(tables.reviews(spark, data_dir))
+
+
 # Summaries -----------------------------------------------------------------
 
 def beer_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -504,3 +504,30 @@ SELECT c.review_id, c.review_profilename, c.beer_beerid AS beer_id, b.beer_name,
        {_BLEND} AS init_combined_rating
 FROM clean c JOIN beers b ON b.beer_id = c.beer_beerid LEFT JOIN breweries w ON w.brewery_id = b.brewery_id
 """
+
+
+def _known(feature: str, *columns: str) -> str:
+    same = " AND ".join(f"k.{c} = a.{c}" for c in columns)
+    return f"""{feature} AS (
+  SELECT a.review_id, count(*) AS n, avg(k.blend) AS mean
+  FROM asked a JOIN versions k ON {same} AND k.review_id <> a.review_id AND k.complete
+    AND k.ingested_at < a.review_time AND (k.replaced_at IS NULL OR k.replaced_at >= a.review_time)
+  GROUP BY a.review_id
+)"""
+
+
+POINT_IN_TIME_FEATURES = f"""
+WITH delivered AS (
+  SELECT * FROM beer_reviews QUALIFY row_number() OVER (PARTITION BY review_id, ingested_at) = 1
+), versions AS (
+  SELECT *, review_profilename IS NOT NULL AND {_GIVEN} AS complete, {_BLEND} AS blend,
+         lead(ingested_at) OVER (PARTITION BY review_id ORDER BY ingested_at) AS replaced_at
+  FROM delivered
+), asked AS (
+  SELECT * FROM versions WHERE complete AND replaced_at IS NULL
+), {_known("beer", "beer_beerid")}, {_known("reviewer", "review_profilename")}, {_known("reviewer_style", "review_profilename", "beer_style")}
+SELECT a.review_id, a.review_profilename, a.beer_beerid, a.review_time, coalesce(b.n, 0) AS n_beer, b.mean AS mean_beer,
+       coalesce(r.n, 0) AS n_reviewer, r.mean AS mean_reviewer, coalesce(s.n, 0) AS n_reviewer_style,
+       s.mean AS mean_reviewer_style, a.blend AS init_combined_rating
+FROM asked a LEFT JOIN beer b USING (review_id) LEFT JOIN reviewer r USING (review_id) LEFT JOIN reviewer_style s USING (review_id)
+"""
