@@ -47,6 +47,7 @@ CLASSES = (
     CharacterClass("random_text", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-", 3.6),
 )
 WINDOW = 20
+RANDOM_HINT = f"[{CLASSES[-1].alphabet}]{{{WINDOW}}}"
 #: Strings that are no credentials, however mixed: numbers, UUIDs, dates, placeholders.
 ALLOWED = (
     r"^[0-9+/_-]+$",
@@ -69,6 +70,11 @@ FOLLOWERS = {
 WORD_PAIRS = 75
 #: A part with so many letters must look like words on its own.
 LONG_PART = 12
+#: Texts are scanned in blocks of so many characters, so that work grows in proportion to a text's length.
+BLOCK_CHARS = 4000
+#: A block goes on to the next place that lies within no credential: before a character
+#: that none has, or a space between two words.
+BLOCK = rf"""(?s).{{{BLOCK_CHARS}}}.*?(?=[^A-Za-z0-9+/_.=\x20:"'-]|(?<=[A-Za-z0-9])\x20[A-Za-z0-9]|\z)|.+"""
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int,value:string>>"
 
 
@@ -167,34 +173,71 @@ def random_strings(text: Column, known: Column) -> Column:
     return F.filter(F.transform(found, classed), lambda s: s["kind"].isNotNull())
 
 
+def block_secrets(block: Column) -> Column:
+    """The credentials of one block of a text, in order."""
+    none = F.from_json(F.lit("[]"), SPANS)
+    base = F.concat(*(
+        F.when(block.rlike(p.hint), spans(block, p.regex, p.kind, i, p.group, p.least)).otherwise(none) for i, p in enumerate(PATTERNS)
+    ))
+
+    def with_random(known: Column) -> Column:
+        added = F.when(block.rlike(RANDOM_HINT), random_strings(block, known)).otherwise(none)
+        return F.array_sort(F.concat(known, added))
+
+    # An array of one element gives the known credentials a name, so that they are found once.
+    return F.transform(F.array(base), with_random)[0]
+
+
+def scanned_blocks(text: Column) -> Column:
+    """A text's blocks, each with its credentials (places count from the block's start); null for texts without any."""
+    hinted = any_of(text.rlike(h) for h in (RANDOM_HINT, *(p.hint for p in PATTERNS)))
+    blocks = F.regexp_extract_all(text, F.lit(BLOCK), F.lit(0))
+    return F.when(hinted, F.transform(blocks, lambda b: F.struct(b.alias("text"), block_secrets(b).alias("secrets"))))
+
+
+def moved(secrets: Column, by: Column) -> Column:
+    """Credentials with their places shifted."""
+    return F.transform(secrets, lambda s: F.struct(
+        (s["start"] + by).alias("start"), s["rank"].alias("rank"), s["kind"].alias("kind"), (s["end"] + by).alias("end"), s["value"].alias("value")
+    ))
+
+
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``secrets``: every credential's start, end (exclusive, in code points), kind and value, in order.
 
     Null and empty texts have none. Repeated rows are each scanned. A column
     named ``secrets`` is replaced.
     """
-    none = F.from_json(F.lit("[]"), SPANS)
-    whole = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    base = F.concat(*(
-        F.when(whole.rlike(p.hint), spans(whole, p.regex, p.kind, i, p.group, p.least)).otherwise(none) for i, p in enumerate(PATTERNS)
-    ))
-    marked = docs.withColumn("secrets", base)
-    added = F.when(whole.rlike(f"[{CLASSES[-1].alphabet}]{{{WINDOW}}}"), random_strings(whole, F.col("secrets"))).otherwise(none)
-    return marked.withColumn("secrets", F.array_sort(F.concat("secrets", added)))
+    row = F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("_row")
+    scanned = docs.select(row, scanned_blocks(docs[f"`{text}`"]).alias("_blocks"))
+    starts = F.aggregate(
+        "_blocks", F.array(F.lit(0)), lambda at, b: F.concat(at, F.array(F.element_at(at, -1) + F.length(b["text"])))
+    )
+    placed = F.flatten(F.zip_with("_blocks", F.slice(starts, F.lit(1), F.size("_blocks")), lambda b, at: moved(b["secrets"], at)))
+    found = F.when(F.col("_blocks").isNotNull(), placed).otherwise(F.from_json(F.lit("[]"), SPANS))
+    return scanned.select(*(F.col("_row")[c].alias(c) for c in docs.columns if c != "secrets"), found.alias("secrets"))
 
 
 def redact(docs: DataFrame, mark: str = "[SECRET]", text: str = "text") -> DataFrame:
-    """Replace every credential in the texts by ``mark``; overlapping ones by a single mark."""
-    found = find_secrets(docs.select(f"`{text}`", F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("_row")), text)
-    whole = F.col(f"`{text}`")
-    cut = F.aggregate(
-        "secrets",
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda s, x: F.struct(
-            F.greatest(s["at"], x["end"]).alias("at"),
-            F.when(x["start"] < s["at"], s["out"]).otherwise(F.concat(s["out"], F.substring(whole, s["at"] + 1, x["start"] - s["at"]), F.lit(mark))).alias("out"),
-        ),
-        lambda s: F.concat(s["out"], F.substring(whole, s["at"] + 1, F.length(whole))),
-    )
-    clean = F.when(F.size("secrets") > 0, cut).otherwise(whole)
-    return found.select(*((clean if c == text else F.col("_row")[c]).alias(c) for c in docs.columns))
+    """Replace every credential in the texts by ``mark``; overlapping ones by a single mark.
+
+    Null and empty texts stay as they are, and repeated rows are each redacted.
+    """
+
+    def clean(block: Column) -> Column:
+        whole = block["text"]
+        cut = F.aggregate(
+            block["secrets"],
+            F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
+            lambda s, x: F.struct(
+                F.greatest(s["at"], x["end"]).alias("at"),
+                F.when(x["start"] < s["at"], s["out"]).otherwise(F.concat(s["out"], F.substring(whole, s["at"] + 1, x["start"] - s["at"]), F.lit(mark))).alias("out"),
+            ),
+            lambda s: F.concat(s["out"], F.substring(whole, s["at"] + 1, F.length(whole))),
+        )
+        return F.when(F.size(block["secrets"]) > 0, cut).otherwise(whole)
+
+    row = F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("_row")
+    scanned = docs.select(row, scanned_blocks(docs[f"`{text}`"]).alias("_blocks"))
+    redacted = F.when(F.col("_blocks").isNotNull(), F.array_join(F.transform("_blocks", clean), "")).otherwise(F.col("_row")[text])
+    return scanned.select(*((redacted if c == text else F.col("_row")[c]).alias(c) for c in docs.columns))
