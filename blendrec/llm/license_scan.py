@@ -58,6 +58,11 @@ TEMPLATES = (
     ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
     ("Zlib", "In no event will the authors be held liable for any damages arising from the use of this software"),
     ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    # Short notices.
+    ("MIT", "Distributed under the MIT License."),
+    ("MIT", "under the terms of the MIT License."),
+    ("BSD-2-Clause", "under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "under the BSD 3-Clause License."),
     # Titles of full license texts.
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
@@ -69,6 +74,8 @@ TEMPLATES = (
     ("CC0-1.0", "CC0 1.0 Universal Statement of Purpose"),
     ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
 )
+#: A source file's own statement of its license, one or several joined by operators.
+DECLARED = r"(?<![A-Za-z0-9])(?i:SPDX-License-Identifier):\x20*([A-Za-z0-9.+-]+(?:\x20+(?:OR|AND|WITH)\x20+[A-Za-z0-9.+-]+)*)"
 FOUND = "array<struct<license:string,containment:double,start:int>>"
 
 
@@ -119,11 +126,30 @@ def template_index(spark: SparkSession, templates) -> list[tuple[str, list[int],
     return [(r.license, r.own, [r.every[i] for i in version_runs(r.license, r.text)], r.keys) for r in hashed.withColumn("keys", bands(F.col("all"), F.lit(1), 2 * longest)).orderBy("i").collect()]
 
 
+def declared(text: Column) -> Column:
+    """The licenses that a text names in identifier lines, each with the place of its line's first word."""
+    lines = F.regexp_extract_all(text, F.lit(DECLARED), F.lit(0))
+    parts = F.arrays_zip(
+        F.regexp_extract_all(text, F.lit(DECLARED), F.lit(1)).alias("license"),
+        F.transform(lines, lambda x: F.size(words(x))).alias("own"),
+        F.slice(F.transform(F.split(text, DECLARED, -1), lambda x: F.size(words(x))), F.lit(1), F.size(lines)).alias("before"),
+    )
+    return F.aggregate(
+        parts,
+        F.struct(F.lit(0).alias("at"), F.from_json(F.lit("[]"), FOUND).alias("found")),
+        lambda s, p: F.struct(
+            (s["at"] + p["before"] + p["own"]).alias("at"),
+            F.concat(s["found"], F.array(F.struct(p["license"].alias("license"), F.lit(1.0).alias("containment"), (s["at"] + p["before"]).alias("start")))).alias("found"),
+        ),
+        lambda s: s["found"],
+    )
+
+
 def find_licenses(docs: DataFrame, templates=TEMPLATES, text: str = "text") -> DataFrame:
-    """Add ``licenses``: the license notices that a text has, one entry per template.
+    """Add ``licenses``: the license notices that a text has, one entry per template, then its identifier lines.
 
     Each has the license, the highest share of the template's shingles found
-    in one place, and that place's first word. Null and empty texts have
+    in one place (1 for an identifier line), and that place's first word. Null and empty texts have
     none; repeated rows are each scanned; a column named ``licenses`` is
     replaced.
     """
@@ -145,7 +171,9 @@ def find_licenses(docs: DataFrame, templates=TEMPLATES, text: str = "text") -> D
     matches = F.concat(*(F.array(best_match(own, F.col(f"_windows{len(s)}"), name, s, version, keys)) for name, s, version, keys in index))
     verified = F.filter(matches, lambda m: m["containment"] >= MIN_CONTAINMENT)
     temporary = ["_words", "_near", "_shingles", "_hashed", *(f"_windows{n}" for n in lengths)]
-    return marked.withColumn("licenses", F.when(hashed.isNotNull(), verified.cast(FOUND)).otherwise(none)).drop(*temporary)
+    notices = F.when(hashed.isNotNull(), verified.cast(FOUND)).otherwise(none)
+    lines = F.when(whole.rlike(DECLARED), declared(whole)).otherwise(none)
+    return marked.withColumn("licenses", F.concat(notices, lines)).drop(*temporary)
 
 
 def places_of(of: str, wanted: list[str]) -> Column:
@@ -156,8 +184,15 @@ def places_of(of: str, wanted: list[str]) -> Column:
 
 def windows(own: Column, hashed: Column, near: Column, length: int) -> Column:
     """(start, band keys) of a text's windows of ``length`` shingles that have a word at one of the places ``near``."""
-    starts = F.sequence(F.lit(1), F.size(own), F.lit(max(1, length // WINDOWS_PER_LENGTH)))
-    held = F.filter(starts, lambda s: F.exists(near, lambda p: (p >= s) & (p < s + length + SHINGLE_WORDS - 1)))
+    step = max(1, length // WINDOWS_PER_LENGTH)
+
+    def around(p: Column) -> Column:
+        """Numbers of the windows that hold the word at ``p``."""
+        first = F.greatest(F.floor((p - length - SHINGLE_WORDS) / step) + 1, F.lit(0))
+        last = F.floor((F.least(p, F.size(own)) - 1) / step)
+        return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
+
+    held = F.transform(F.array_distinct(F.flatten(F.transform(near, around))), lambda i: (i * step + 1).cast("int"))
     return F.transform(held, lambda s: F.struct(s.alias("start"), bands(hashed, s, length).alias("keys")))
 
 
