@@ -187,6 +187,9 @@ def covered(matches: str):
 
 
 def remove_leaked(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """The documents, unchanged, that contain no benchmark passage."""
+    """The documents, unchanged, that contain no benchmark passage.
+
+    Null and empty texts contain none and stay; repeated rows stay or go together.
+    """
     rows = docs.select("text", F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("_row"))
     return find_leaks(rows, benchmark, window, keep=["_row"]).where("n_hit = 0").select("_row.*")

@@ -133,6 +133,9 @@ def held_out(doc_id: Column) -> Column:
 
 
 def remove_poor(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """The documents, unchanged, whose text the model takes for good."""
+    """The documents, unchanged, whose text the model takes for good.
+
+    Null texts are judged as empty ones, and repeated rows are each judged.
+    """
     rows = docs.select("text", F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("_row"))
     return score(rows, model, keep=["_row"]).where("predicted = 1").select("_row.*")
