@@ -131,6 +131,11 @@ def test_block_count_grows_with_rows():
     assert als._num_blocks(10**12, 8) == 10**12 // als.MOST_PER_BLOCK
 
 
+def test_shuffle_files_are_freed_while_training():
+    """Spark drops an iteration's shuffle files at the next checkpoint; there must be one before the last iteration."""
+    assert als._als("review_taste", als.ALSParams(), 1).getCheckpointInterval() < als.ALSParams().max_iter
+
+
 def test_ndcg_matches_a_direct_computation(spark, sf001):
     from blendrec.operators import evaluate
 
