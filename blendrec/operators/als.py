@@ -71,15 +71,18 @@ def _als(rating: str, params: ALSParams, num_blocks: int) -> ALS:
 # A checkpoint of the factors lets the shuffle files of the iterations before it go.
 CHECKPOINT_INTERVAL = 2
 ROWS_PER_BLOCK = 20_000
-# A block of this many ratings still fits a task's memory.
-MOST_PER_BLOCK = 2_000_000
+# A block of this many ratings (12 bytes each) still fits a task's memory.
+MOST_PER_BLOCK = 16_000_000
 
 
-def _num_blocks(rows: int, parallelism: int) -> int:
+def _num_blocks(rows: int, parallelism: int, fits: int = 1) -> int:
     """Enough blocks to spread the work, but not so many that small inputs pay
     for idle tasks: about ROWS_PER_BLOCK ratings per block, in twice as many
-    blocks as the cluster runs tasks, or more once blocks reach MOST_PER_BLOCK."""
-    return max(1, min(math.ceil(rows / ROWS_PER_BLOCK), 2 * parallelism), math.ceil(rows / MOST_PER_BLOCK))
+    blocks as the cluster runs tasks, or more once blocks reach MOST_PER_BLOCK.
+
+    Every half-step copies a user's or item's factors to each block with one of
+    its ratings. So ``fits`` that run side by side share that many blocks."""
+    return max(1, min(math.ceil(rows / ROWS_PER_BLOCK), math.ceil(2 * parallelism / fits)), math.ceil(rows / MOST_PER_BLOCK))
 
 
 def _id_codes(training: DataFrame, key: str, lo: int | str | None, hi: int | str | None) -> DataFrame | None:
@@ -231,7 +234,7 @@ class MultiCriteriaALS:
         data = training.select(user, item, *self.criteria).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rows, *ends = data.agg(F.count("*"), F.min(user), F.max(user), F.min(item), F.max(item)).first()
-            num_blocks = self.params.num_blocks or _num_blocks(rows, spark.sparkContext.defaultParallelism)
+            num_blocks = self.params.num_blocks or _num_blocks(rows, spark.sparkContext.defaultParallelism, len(self.criteria))
             user_codes, item_codes = _id_codes(data, user, *ends[:2]), _id_codes(data, item, *ends[2:])
             coded = _with_code(_with_code(data, user, "_user", user_codes), item, "_item", item_codes)
             # The fits are independent jobs over the same persisted rows; running

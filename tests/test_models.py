@@ -129,6 +129,8 @@ def test_block_count_grows_with_rows():
     assert als._num_blocks(10**7, 8) == 16
     # Beyond that, a block's size is bounded, not the number of blocks.
     assert als._num_blocks(10**12, 8) == 10**12 // als.MOST_PER_BLOCK
+    # Fits that run side by side share the blocks, so that factors are copied to fewer of them.
+    assert als._num_blocks(10**7, 8, fits=5) == 4
 
 
 def test_shuffle_files_are_freed_while_training():
