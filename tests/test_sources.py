@@ -112,3 +112,9 @@ def test_ten_daily_loads_equal_one_backfill(spark, sf001, tmp_path):
     catalog.overwrite_partitions(drops, "t_backfill")
     loop, backfill = (sorted(map(str, spark.table(t).collect())) for t in ("t_loop", "t_backfill"))
     assert loop == backfill and len(loop) == drops.count()
+
+
+def test_long_exports_are_cut_into_files(spark, tmp_path):
+    """A file with texts is read by one task, so no file may grow with the table."""
+    files.write_csv(spark.range(0, files.ROWS_PER_FILE + 1, 1, 1), str(tmp_path / "long"))
+    assert len(list((tmp_path / "long").glob("part-*.csv"))) == 2
