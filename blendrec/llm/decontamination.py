@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blendrec.llm.texts import field, map_texts
+from blendrec.llm.texts import field, map_texts, where_text
 
 #: Consecutive benchmark words that count as a leak.
 WINDOW_WORDS = 10
@@ -191,5 +191,8 @@ def remove_leaked(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
 
     Null and empty texts contain none and stay; repeated rows stay or go together.
     """
-    rows = docs.select("text", F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("_row"))
-    return find_leaks(rows, benchmark, window, keep=["_row"]).where("n_hit = 0").select("_row.*")
+    left = docs
+    for block in blocks(benchmark, window, BLOCK_BYTES):
+        shared = docs.sparkSession.sparkContext.broadcast(block)
+        left = where_text(left, lambda shared=shared: lambda texts: [not found for found in search(texts, shared.value)[1]])
+    return left

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blendrec.llm.ngrams import BUCKETS, distinct, hashed_ngrams
-from blendrec.llm.texts import field, map_texts
+from blendrec.llm.texts import field, map_texts, where_text
 
 #: Labelled documents the model is fitted to; the rest of a larger set is left out by a hash of their ids.
 MAX_TRAINING_ROWS = 8000
@@ -137,5 +137,5 @@ def remove_poor(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     Null texts are judged as empty ones, and repeated rows are each judged.
     """
-    rows = docs.select("text", F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("_row"))
-    return score(rows, model, keep=["_row"]).where("predicted = 1").select("_row.*")
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return where_text(docs, lambda: lambda texts: shared.value.scores(texts) >= 0.5)

@@ -14,6 +14,8 @@ from blendrec import session
 
 #: Text handed to a worker function at once; a longer single text goes alone.
 SLICE_BYTES = 4 << 20
+#: The same for filters, whose results take no room.
+FILTER_BYTES = 1 << 20
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
@@ -62,6 +64,23 @@ def map_texts(
     return out.select(*(F.col("_row")[f"c{i}"].alias(c) for i, c in enumerate(kept)), *(F.col(f"`{n}`") for n in names))
 
 
+def where_text(docs: DataFrame, start: Callable[[], Callable[[list], Sequence]], text: str = "text") -> DataFrame:
+    """The rows, unchanged, whose whole text passes.
+
+    ``start`` is called once per task and returns a function from a list of
+    texts (UTF-8 bytes, or None) to a truth value for each. Only the texts are
+    handed over, once; the rows stay where they are.
+    """
+
+    @F.arrow_udf(returnType=T.BooleanType())
+    def passes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        work = start()
+        for texts in batches:
+            yield pa.array([bool(ok) for lo, hi in slices(texts, FILTER_BYTES) for ok in work(texts.slice(lo, hi - lo).to_pylist())], pa.bool_())
+
+    return docs.where(passes(docs[f"`{text}`"].cast("binary")))
+
+
 def pa_types(fields: Sequence[T.StructField]) -> list[pa.DataType]:
     from pyspark.sql.pandas.types import to_arrow_type
 

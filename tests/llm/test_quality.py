@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from blendrec.llm import quality_model, quality_rules
 
 from . import brute_force as bf
@@ -57,3 +59,11 @@ def test_texts_unlike_the_trusted_ones_are_dropped(spark):
     got = {r.doc_id: r for r in quality_rules.apply_rules(bf.corpus(spark, [*rows, (998, None)]), trusted).collect()}
     assert all(got[i].kept == bool(q) for i, q in labels) and got[998].base_failed and not got[998].kept
     assert quality_rules.apply_rules(bf.corpus(spark, rows), trusted.where("false")).where("kept").count() > 0
+
+
+def test_filtering_hands_over_the_texts_only(spark):
+    """The other columns stay with Spark, so that a batch of long rows is not held twice more."""
+    docs = spark.createDataFrame([(1, "some words", "en"), (2, None, "de")], "doc_id long, text string, lang string")
+    left = quality_model.remove_poor(docs, quality_model.fit_rows([], np.zeros(0, bool)))
+    assert sorted(left.collect()) == sorted(docs.collect())
+    assert "MapInArrow" not in left._jdf.queryExecution().toString()
