@@ -59,3 +59,13 @@ def test_a_busy_reviewer_is_spread_over_keys(spark):
     deviating = similarity.deviations(rows, "user", "item", "score")
     assert {r[0] for r in deviating.select("_chunks").distinct().collect()} == {math.ceil(3000 / similarity.ITEMS_PER_CHUNK)}
     assert similarity.shared_pairs(deviating, "user", "item").count() == 3000 * 2999 // 2
+
+
+def test_scores_are_sent_by_block_and_not_by_pair(spark, monkeypatch):
+    """A busy reviewer's many pairs are added up where they are found; what is shuffled grows with the scores."""
+    monkeypatch.setattr(similarity, "PAIRS_AT_ONCE", 1000)
+    rows = spark.range(4 * 600).selectExpr("id % 4 AS user", "id div 4 AS item", "(id * 7) % 5 + 0.0 AS score")
+    pairs = similarity.shared_pairs(similarity.deviations(rows, "user", "item", "score"), "user", "item", least_shared=4)
+    assert pairs.where("n_shared = 4 AND a < b").distinct().count() == 600 * 599 // 2
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("MapInArrow")]
