@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from blendrec import tables
 from blendrec.operators import als, backtest, catalogue, fold_in
 from blendrec.plans import common, models
 from blendrec.sources import models as stored
@@ -97,6 +98,16 @@ def test_later_edits_never_reach_earlier_training_rows(spark):
     assert backtest.by_year(reviews.where("review_id = 4")).collect() == []
 
 
+def test_one_pass_finds_what_was_known_at_each_new_year(spark, odd, sf001):
+    for folder in (odd, sf001):
+        reviews = tables.reviews(spark, folder).select("review_id", RAW_USER, RAW_ITEM, *CRITERIA, "review_time", "ingested_at")
+        known = backtest.known_by_new_year(reviews).collect()
+        for year in (2019, 2021, 2025):
+            want = backtest.known_before(reviews, dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc)).collect()
+            got = [r for r in known if r["_since"] <= year and (r["_until"] is None or r["_until"] > year)]
+            assert sorted(repr(tuple(r)[:-2]) for r in got) == sorted(repr(tuple(r)) for r in want)
+
+
 def test_text_user_keys_in_the_catalogue_search(spark, sf001):
     rows = common.complete_records(spark, sf001).select(RAW_USER, (F.col("brewery_id") + F.lit(2**40)).alias("brewery_id"), *CRITERIA)
     model = als.MultiCriteriaALS(user=RAW_USER, item="brewery_id").fit(rows)
