@@ -43,15 +43,13 @@ class Encoder:
         """Encode new words, several hundred to a call with a line end after each."""
         ending = [w for w in unseen if w[-1:] in (".", ",") and w[-2:-1].isalpha()]
         todo = unseen.difference(ending).union(w[:-1] for w in ending).difference(self.words)
-        todo = [w for w in todo if _PLAIN_WORD.fullmatch(w)]
+        todo = list(filter(_PLAIN_WORD.fullmatch, todo))
         for i in range(0, len(todo), 500):
             part = todo[i : i + 500]
             ids = self._ids("\n".join(part) + "\n")
             stops = (np.flatnonzero(ids == self.line_end) * 4).tolist()
-            data, at = ids.tobytes(), 0
-            for word, stop in zip(part, stops, strict=True):
-                self.words[word] = data[at:stop]
-                at = stop + 4
+            starts = [0, *(stop + 4 for stop in stops[:-1])]
+            self.words.update(zip(part, map(ids.tobytes().__getitem__, map(slice, starts, stops)), strict=True))
         for w in ending:
             if w[:-1] in self.words:
                 self.words[w] = self.words[w[:-1]] + self.marks[w[-1]]
