@@ -13,9 +13,8 @@ from pyspark.sql import types as T
 from blendrec import session
 
 #: Text handed to a worker function at once; a longer single text goes alone.
-SLICE_BYTES = 4 << 20
-#: The same for filters, whose results take no room.
-FILTER_BYTES = 1 << 20
+#: Workers stay alive between steps and keep much of the memory that they once took.
+SLICE_BYTES = 1 << 20
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
@@ -76,7 +75,7 @@ def where_text(docs: DataFrame, start: Callable[[], Callable[[list], Sequence]],
     def passes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = start()
         for texts in batches:
-            yield pa.array([bool(ok) for lo, hi in slices(texts, FILTER_BYTES) for ok in work(texts.slice(lo, hi - lo).to_pylist())], pa.bool_())
+            yield pa.array([bool(ok) for lo, hi in slices(texts) for ok in work(texts.slice(lo, hi - lo).to_pylist())], pa.bool_())
 
     return docs.where(passes(docs[f"`{text}`"].cast("binary")))
 

@@ -1,9 +1,10 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from blendrec.llm import packing, token_files, tokens
+from blendrec.llm import packing, texts, token_files, tokens
 
 from . import brute_force as bf
 
@@ -71,3 +72,10 @@ def test_no_documents(spark, tmp_path):
     docs = bf.corpus(spark, ROWS).where("false")
     assert packing.pack(docs, tokens.vocabulary_path()).count() == 0
     assert token_files.document_digests(token_files.write_tokens(docs, str(tmp_path / "none"), tokens.vocabulary_path())).count() == 0
+
+
+def test_workers_get_about_a_megabyte_of_text_at_once():
+    made_up = pa.array([b"x" * 300_000] * 10 + [b"y" * 5_000_000, None, b""])
+    parts = list(texts.slices(made_up))
+    assert [lo for lo, _ in parts[1:]] == [hi for _, hi in parts[:-1]] and parts[-1][1] == len(made_up)
+    assert all(hi - lo <= 3 for lo, hi in parts)
