@@ -229,6 +229,16 @@ def test_catalogue_search_breaks_ties_by_id_and_skips_rated_beers():
     assert got == [(7, 1, 9, 2.0), (7, 2, 3, 1.0), (8, 1, 1, 0.0), (8, 2, 3, 0.0)]
 
 
+def test_catalogue_search_leaves_out_a_beer_for_the_followers_too():
+    import pyarrow as pa
+
+    vectors = pa.array([[1.0]] * 4, pa.list_(pa.float32()))
+    users = pa.table({"user": [1, 2, 3, 4], "vec": vectors, "rated": pa.array([[5], [6], [], []], pa.list_(pa.int64()))})
+    best = catalogue.BestBeers(users, 1, np.array([1.0]), np.array([2, 1, 0, 0]))
+    best.add(pa.RecordBatch.from_arrays([pa.array([5, 6, 7]), pa.array([[4.0], [3.0], [2.0]], pa.list_(pa.float32()))], ["beer", "vec"]))
+    assert [(r["user"], r["beer"]) for r in best.rows().to_pylist()] == [(1, 6), (2, 7), (3, 7), (4, 5)]
+
+
 def test_parameter_grid_reports_four_settings_and_the_mean_baseline(spark, sf001, trained):
     _, training, test, _ = trained
     rows = {(r["reg_param"], r["max_iter"]): r for r in models.als_parameter_grid(spark, sf001).collect()}

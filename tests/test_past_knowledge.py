@@ -76,6 +76,18 @@ def test_replay_equals_plain_restatement(spark, sf001):
     assert want and got == want
 
 
+def test_requests_of_one_reviewer_share_the_list_of_known_beers(spark, monkeypatch):
+    rows = [review(i, "a", i, i, i, 3.0 + i % 3) for i in range(40)] + [review(100 + i, "b", i, i, i, 2.0 + i % 4) for i in range(40)]
+    reviews = spark.createDataFrame(rows, SCHEMA)
+    model = MultiCriteriaALS(user="review_profilename", item="beer_beerid").fit(reviews)
+    asked = spark.createDataFrame([(i, "a", 50, DAY + dt.timedelta(days=20 + i, hours=1)) for i in range(10)], "request_id long, review_profilename string, num_items int, requested_at timestamp")
+    listed, search = [], replay.catalogue.best_beers
+    monkeypatch.setattr(replay.catalogue, "best_beers", lambda m, askers, *a, **b: listed.append(askers) or search(m, askers, *a, **b))
+    got = {tuple(r) for r in replay.replay_requests(asked, reviews, reviews, model).collect()}
+    assert got == {(i, 19 - i, 19 - i, 19 - i, 19 - i) for i in range(10)}
+    assert sum(len(r.rated or []) for r in listed[0].select("rated").collect()) == 30
+
+
 def test_hits_are_among_the_suggested_and_the_later(spark, odd):
     rows = models.request_replay_job(spark, odd).collect()
     assert rows and all(max(r.n_hits, r.n_hits_popular) <= min(r.n_suggested, r.n_later) for r in rows)
