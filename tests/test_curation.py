@@ -51,3 +51,15 @@ def test_adjusted_scores_solve_the_equations(spark):
 def test_no_ratings_have_no_scores(spark):
     scores, generosity = bias.adjusted_scores(spark.createDataFrame([], "u string, i long, y double"), "u", "i", "y")
     assert scores.count() == generosity.count() == 0
+
+
+def test_a_step_sends_one_number_per_block_and_item(spark, monkeypatch):
+    ratings = spark.range(3000).selectExpr("concat('u', id % 50) AS u", "id % 7 * (id % 3) AS i", "CAST(id % 5 AS double) AS y")
+    whole = {r.i: r.adjusted for r in bias.adjusted_scores(ratings, "u", "i", "y")[0].collect()}
+    monkeypatch.setattr(bias, "PAIRS_PER_BLOCK", 100)
+    sent, sums_back = [], bias._sums_back
+    monkeypatch.setattr(bias, "_sums_back", lambda blocks, values, *a: sent.append((blocks.count(), values.count())) or sums_back(blocks, values, *a))
+    split = {r.i: r.adjusted for r in bias.adjusted_scores(ratings, "u", "i", "y")[0].collect()}
+    assert split == pytest.approx(whole, abs=1e-5)
+    pairs, blocks = ratings.select("u", "i").distinct().count(), -(-ratings.select("u", "i").distinct().count() // 100)
+    assert sent and all(n == pairs and m <= blocks * len(whole) < pairs for n, m in sent)
