@@ -44,6 +44,32 @@ def test_edits_count_from_their_delivery_on(spark):
     }
 
 
+def test_a_popular_beer_is_counted_period_by_period(spark):
+    rows = [review(i, f"r{i % 3}", 10, 20 * i, 20 * i + 15 * (i % 4), float(i % 5)) for i in range(40)]
+    rows += [review(i, f"r{i % 3}", 10, 20 * i, 20 * i + 90, 5.0) for i in range(0, 40, 7)]
+    reviews = spark.createDataFrame(rows, SCHEMA)
+    whole, split = (sorted(map(tuple, features.known_when_written(reviews, most).collect())) for most in (100, 10))
+    assert len(whole) == 40 and split == whole
+
+
+def _shuffled_rows(plan):
+    """Rows written by the exchanges of a plan that has run."""
+    name = plan.nodeName()
+    inner = plan.executedPlan() if name == "AdaptiveSparkPlan" else plan.plan() if name.endswith("QueryStage") else None
+    if inner is not None:
+        return _shuffled_rows(inner)
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+    return own + sum(_shuffled_rows(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_versions_are_dealt_out_once_per_feature(spark):
+    rows = [review(i, f"r{i % 50}", i % 70, i, i + 1, 3.0) for i in range(1000)]
+    found = features.known_when_written(spark.createDataFrame(rows, SCHEMA))
+    assert len(found.collect()) == 1000
+    # Each review once for each of the three features, there and back, and once for its own columns; besides, the groups' sizes.
+    assert _shuffled_rows(found._jdf.queryExecution().executedPlan()) < 10_000
+
+
 def test_no_reviews_have_no_features(spark):
     assert features.known_when_written(spark.createDataFrame([], SCHEMA)).count() == 0
 
