@@ -178,7 +178,8 @@ def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     concentrated they are on a few beers (share of the top beer, Gini)."""
     model, training, _, _ = trained(spark, data_dir)
     lists = catalogue.catalogue_top_k(model, training, CATALOGUE_TOP_K)
-    return evaluate.coverage(lists, training.select(ITEM))
+    # Beers and users are counted apart, and the search is by far the longest part.
+    return evaluate.coverage(lists.select(USER, ITEM).checkpoint(), training.select(ITEM))
 
 
 def heldout_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -158,6 +158,18 @@ def test_ndcg_matches_a_direct_computation(spark, sf001):
         assert got[user] == pytest.approx(dcg / idcg, rel=1e-9)
 
 
+def test_coverage_searches_the_catalogue_once(spark, sf001, monkeypatch):
+    plans, coverage = [], models.evaluate.coverage
+
+    def seen(lists, beers):
+        plans.append(lists._jdf.queryExecution().toString())
+        return coverage(lists, beers)
+
+    monkeypatch.setattr(models.evaluate, "coverage", seen)
+    assert models.recommendation_coverage(spark, sf001).count() == 1
+    assert "MapInArrow" not in plans[0]
+
+
 def test_coverage_matches_a_direct_computation(spark):
     from blendrec.operators import evaluate
 
