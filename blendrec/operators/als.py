@@ -232,18 +232,26 @@ class MultiCriteriaALS:
         session.shared_dir(spark)
         user, item = self.user, self.item
         data = training.select(user, item, *self.criteria).persist(StorageLevel.MEMORY_AND_DISK)
+        kept = [data]
         try:
             rows, *ends = data.agg(F.count("*"), F.min(user), F.max(user), F.min(item), F.max(item)).first()
             num_blocks = self.params.num_blocks or _num_blocks(rows, spark.sparkContext.defaultParallelism, len(self.criteria))
             user_codes, item_codes = _id_codes(data, user, *ends[:2]), _id_codes(data, item, *ends[2:])
             coded = _with_code(_with_code(data, user, "_user", user_codes), item, "_item", item_codes)
+            coded = coded.select("_user", "_item", *self.criteria)
+            if user_codes is not None or item_codes is not None:
+                # Looked up once, not by every fit.
+                coded = coded.persist(StorageLevel.MEMORY_AND_DISK)
+                kept.append(coded)
+                coded.count()
             # The fits are independent jobs over the same persisted rows; running
             # them side by side fills the gaps between each fit's short stages.
             with ThreadPoolExecutor(max_workers=len(self.criteria)) as pool:
                 fitted = pool.map(lambda c: _als(c, self.params, num_blocks).fit(coded), self.criteria)
                 models = dict(zip(self.criteria, fitted))
         finally:
-            data.unpersist()
+            for table in kept:
+                table.unpersist()
         return MultiCriteriaModel(
             self.criteria, dict(self.weights), models, user_codes, item_codes, params=self.params, user=user, item=item
         )

@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blendrec import session
+
 #: A user with more ratings than this is summed up in several tasks.
 RATINGS_PER_PART = 100_000
 _ROWS_AT_ONCE = 2048
@@ -48,12 +50,14 @@ def _run_sums(batches: Iterator[pa.RecordBatch], terms: Callable[[pa.RecordBatch
 def fold_in_users(model, ratings: DataFrame, reg_param: float | None = None) -> DataFrame:
     """(criterion, id, features) of every user with a rating on a trained item; repeated ratings count repeatedly.
 
-    ``ratings`` holds all ratings of these users. The equations' sums are
-    added up per part of a user's ratings, then per user, so no task holds all
-    ratings of a busy one.
+    ``ratings`` holds all ratings of these users. A busy user's equations are
+    summed up per part of their ratings, then per user, so no task holds all
+    of them. The items' vectors are long, so each rating is sent with one only once.
     """
     user, criteria, rank = model.user, model.criteria, model.params.rank
     n, reg = len(criteria), model.params.reg_param if reg_param is None else reg_param
+    session.shared_dir(ratings.sparkSession)
+    ratings = ratings.select(user, model.item, *criteria).checkpoint()
 
     def equations(rows: pa.RecordBatch) -> np.ndarray:
         vectors, given = _rows(rows.column(1)).reshape(-1, n, rank), _rows(rows.column(2))
@@ -64,26 +68,34 @@ def fold_in_users(model, ratings: DataFrame, reg_param: float | None = None) ->
         for users, sums in _run_sums(batches, equations):
             yield pa.RecordBatch.from_arrays([users, pa.array(list(sums))], ["user", "sums"])
 
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for users, sums in _run_sums(batches, lambda rows: _rows(rows.column(1))):
-            left = sums[:, : n * rank * rank].reshape(-1, n, rank, rank) + reg * sums[:, -1, None, None, None] * np.eye(rank)
-            found = np.linalg.solve(left, sums[:, n * rank * rank : -1].reshape(-1, n, rank, 1))[..., 0].astype(np.float32)
-            for i, criterion in enumerate(criteria):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([criterion] * len(users)), users, pa.array(list(found[:, i]))], ["criterion", "id", "features"]
-                )
-
-    busy = ratings.groupBy(user).agg(F.ceil(F.count("*") / RATINGS_PER_PART).alias("_parts"))
-    rated = (
-        ratings.join(model.item_table(), model.item)
-        .join(busy, user)
-        .select(
+    def solve(terms: Callable[[pa.RecordBatch], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for users, sums in _run_sums(batches, terms):
+                left = sums[:, : n * rank * rank].reshape(-1, n, rank, rank) + reg * sums[:, -1, None, None, None] * np.eye(rank)
+                found = np.linalg.solve(left, sums[:, n * rank * rank : -1].reshape(-1, n, rank, 1))[..., 0].astype(np.float32)
+                for i, criterion in enumerate(criteria):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([criterion] * len(users)), users, pa.array(list(found[:, i]))], ["criterion", "id", "features"]
+                    )
+
+        return run
+
+    def with_vectors(rows: DataFrame) -> DataFrame:
+        return rows.join(model.item_table(), model.item).select(
             F.col(user).alias("user"),
             F.flatten(F.array(*[f"_item{i}" for i in range(n)])).alias("vectors"),
             F.array(*criteria).alias("given"),
             F.pmod(F.xxhash64(model.item), "_parts").alias("part"),
         )
-    )
+
     kind = ratings.schema[user].dataType.simpleString()
-    sums = rated.repartition("user", "part").sortWithinPartitions("user", "part").mapInArrow(add_up, f"user {kind}, sums array<double>")
-    return sums.repartition("user").sortWithinPartitions("user").mapInArrow(solve, f"criterion string, id {kind}, features array<float>")
+    solved = f"criterion string, id {kind}, features array<float>"
+    # At most one user per RATINGS_PER_PART ratings.
+    busy = ratings.groupBy(user).agg(F.ceil(F.count("*") / RATINGS_PER_PART).alias("_parts")).where("_parts > 1")
+    marked = ratings.join(F.broadcast(busy), user, "left")
+    whole, split = with_vectors(marked.where("_parts IS NULL")).drop("part"), with_vectors(marked.where("_parts IS NOT NULL"))
+    sums = split.repartition("user", "part").sortWithinPartitions("user", "part").mapInArrow(add_up, f"user {kind}, sums array<double>")
+    return (
+        whole.repartition("user").sortWithinPartitions("user").mapInArrow(solve(equations), solved)
+        .unionByName(sums.repartition("user").sortWithinPartitions("user").mapInArrow(solve(lambda rows: _rows(rows.column(1))), solved))
+    )

@@ -272,3 +272,22 @@ def test_prediction_job_reports_the_scorable_heldout_rows(spark, sf001):
     keys = ["user_id", "beer_id"]
     got = sorted(tuple(r) for r in jobs.heldout_prediction_job(spark, sf001).select(*keys).collect())
     assert got == sorted(tuple(r) for r in q.item_mean_scores(spark, sf001).select(*keys).collect())
+
+
+def test_names_are_looked_up_once_for_all_fits(spark, monkeypatch):
+    kept, make = [], als._als
+
+    class Watched:
+        def __init__(self, *settings):
+            self.als = make(*settings)
+
+        def fit(self, rows):
+            kept.append(rows.storageLevel.useMemory)
+            return self.als.fit(rows)
+
+    monkeypatch.setattr(als, "_als", Watched)
+    rows = [(f"r{i % 5}", i % 7, *[1.0 + i % 5] * 5) for i in range(30)]
+    columns = ", ".join(f"{c} double" for c in als.CRITERIA)
+    model = als.MultiCriteriaALS(user="name", item="beer").fit(spark.createDataFrame(rows, f"name string, beer long, {columns}"))
+    assert kept == [True] * 5
+    assert model.user_table().count() == 5
