@@ -8,7 +8,7 @@ nor repeats rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -148,24 +148,24 @@ class LatestVersions:
         self.deltas = BatchLog(spark, deltas_dir, _DELTA)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        incoming = versions.latest_versions(batch.select(*schemas.REVIEWS.fieldNames())).persist()
+        columns, at = schemas.REVIEWS.fieldNames(), F.col("ingested_at")
+        # The span of ids lets the scan skip stored files outside it.
+        lo, hi = batch.agg(F.min("review_id"), F.max("review_id")).first()
+        stored = self.versions.read_before(batch_id).where(F.col("review_id").between(lo, hi))
+        stored = stored.select("review_id", "ingested_at", RAW_ITEM, *CRITERIA, F.lit(True).alias("stored"))
+        # Dealt out once, in the ranges of ids that the files have.
+        rows = batch.select(*columns, F.lit(False).alias("stored")).unionByName(stored, allowMissingColumns=True).repartitionByRange("review_id")
+        review = Window.partitionBy("review_id")
+        old = F.max(F.when(F.col("stored"), F.struct("ingested_at", RAW_ITEM, *CRITERIA))).over(review)
+        newest_first = F.row_number().over(review.orderBy(at.desc(), F.col("stored").desc()))
+        newer = rows.withColumn("old", old).withColumn("_n", newest_first).where("_n = 1 AND NOT stored").select(*columns, "old").persist()
         try:
-            # The span of ids lets the scan skip stored files outside it.
-            lo, hi = incoming.agg(F.min("review_id"), F.max("review_id")).first()
-            stored = versions.latest_versions(self.versions.read_before(batch_id).where(F.col("review_id").between(lo, hi)))
-            old = stored.select(
-                "review_id", F.col("ingested_at").alias("_old_at"), *[F.col(c).alias(f"_old_{c}") for c in (RAW_ITEM, *CRITERIA)]
-            )
-            newer = incoming.join(old, "review_id", "left").where(F.col("_old_at").isNull() | (F.col("ingested_at") > F.col("_old_at")))
-            superseded = newer.where(F.col("_old_at").isNotNull()).select(
-                *[F.col(f"_old_{c}").alias(c) for c in (RAW_ITEM, *CRITERIA)]
-            )
-            delta = _contribution(newer, 1).unionByName(_contribution(superseded, -1))
+            delta = _contribution(newer, 1).unionByName(_contribution(newer.where("old IS NOT NULL").select("old.*"), -1))
             delta = delta.groupBy(RAW_ITEM).agg(*[F.sum(c).alias(c) for c in ("d_reviews", "d_overall", "d_blend")])
             self.deltas.write(delta, batch_id)
-            self.versions.write(newer.repartitionByRange("review_id"), batch_id)
+            self.versions.write(newer, batch_id)
         finally:
-            incoming.unpersist()
+            newer.unpersist()
 
     def table(self) -> DataFrame:
         """The newest version of every review."""

@@ -100,6 +100,23 @@ def test_upsert_of_scattered_ids_survives_a_stop_between_its_writes(spark, tmp_p
     assert table.beer_stats().first()["mean_overall"] == 3.0
 
 
+def test_merging_deals_out_each_record_once(spark, tmp_path, monkeypatch):
+    first = spark.createDataFrame([_review(i, 0, 0.1) for i in range(20)], schemas.REVIEWS)
+    edits = spark.createDataFrame([_review(i, 9, 0.1, overall=1.0) for i in range(5)], schemas.REVIEWS)
+    table = rs.LatestVersions(spark, os.path.join(tmp_path, "t"), os.path.join(tmp_path, "d"))
+    table.merge(first, 0)
+    plans, write = [], table.versions.write
+
+    def seen(rows, batch_id):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0])
+        write(rows, batch_id)
+
+    monkeypatch.setattr(table.versions, "write", seen)
+    table.merge(edits, 1)
+    assert plans[0].count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plans[0]
+    assert _rows(table.table()) == _rows(versions.latest_versions(first.unionByName(edits)))
+
+
 def test_quarantine_stream(spark, tmp_path, drops, all_rows):
     beers = spark.createDataFrame([(1,), (2,), (3,)], "beer_id long")
     out = os.path.join(tmp_path, "out")
