@@ -101,6 +101,28 @@ def test_inferred_columns_keep_every_value_as_written(spark, tmp_path):
     assert tuple(got.orderBy("n").first()) == ("2", "1.50", "2020-01-02T03:04:05Z", 7, 1.5, 0.1 + 0.2, dt.date(2020, 1, 2))
 
 
+def test_a_text_is_cast_only_to_the_type_whose_shape_it_has(spark):
+    """A failing cast is slow, so each text must have one shape, even at the ends of a type's range."""
+    written = {
+        "bigint": ["0", "-9223372036854775808", "9223372036854775807"],
+        "double": ["-0.0", "4.9E-324", "1.7976931348623157E308", "NaN", "-Infinity"],
+        "date": ["0001-01-01", "9999-12-31", "+12000-01-01", "-0044-03-15"],
+    }
+    for kind, texts in written.items():
+        df = spark.createDataFrame([(t,) for t in [*texts, None]], "c string")
+        shapes = df.where("c IS NOT NULL").select(*[F.col("c").rlike(shape).alias(k) for k, shape in files._SHAPES.items()])
+        assert all([k for k, has in row.asDict().items() if has] == [kind] for row in shapes.collect())
+        assert files.exact_schema(df)["c"].dataType.simpleString() == kind
+
+
+def test_odd_columns_get_the_type_that_loses_nothing(spark):
+    # Made-up columns: nulls alone, empty text, a number too long, a day that does not exist, numbers written in two ways.
+    columns = {"nulls": [None, None], "empty": ["", "1"], "long": ["1", "9223372036854775808"], "day": ["2021-02-30", None], "mixed": ["1", "1.5"]}
+    df = spark.createDataFrame([*zip(*columns.values())], ", ".join(f"{c} string" for c in columns))
+    assert [f.dataType.simpleString() for f in files.exact_schema(df)] == ["bigint", "string", "string", "string", "string"]
+    assert {f.dataType.simpleString() for f in files.exact_schema(df.limit(0))} == {"string"}
+
+
 def test_ten_daily_loads_equal_one_backfill(spark, sf001, tmp_path):
     complete = storage.complete_reviews(tables.reviews(spark, sf001))
     days = [r[0] for r in complete.groupBy("load_date").count().orderBy(F.col("count").desc(), "load_date").limit(10).collect()]
