@@ -8,6 +8,9 @@ nor repeats rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +39,16 @@ def review_stream(spark: SparkSession, landing_dir: str, files_per_batch: int |
     return reader.parquet(landing_dir)
 
 
+@contextmanager
+def _persisted(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table that several outputs are made from, until all are written."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def _start(df: DataFrame, checkpoint: str, trigger: dict | None, **sink) -> StreamingQuery:
     writer = df.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
     if "foreach_batch" in sink:
@@ -229,8 +242,9 @@ class LateReviews:
     strictly smaller ``ingested_at``, minus three days; it does not depend on
     where batches start or end. Across batches only the frontier is kept: the
     last arrival time seen, the greatest writing time before it and the
-    greatest at it. Within a batch the running maximum is a two-level scan,
-    per arrival hour and then across the batch's hours.
+    greatest at it. Within a batch the running maximum is found once per
+    arrival time. Most records were written after every watermark of the day
+    they arrived on, so only the others are matched with their own.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str):
@@ -247,16 +261,12 @@ class LateReviews:
         return prior[0] if prior else None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*schemas.REVIEWS.fieldNames()).persist()
-        try:
-            self._process(rows, batch_id)
-        finally:
-            rows.unpersist()
-
-    def _process(self, rows: DataFrame, batch_id: int) -> None:
-        """Write on-time records (main output), late records (side output),
-        the day counts of on-time records and the new frontier."""
         prev = self._previous(batch_id)
+        with _persisted(batch.select(*schemas.REVIEWS.fieldNames())) as rows, _persisted(self._marks(rows, prev)) as marks:
+            self._process(rows, marks, prev, batch_id)
+
+    def _marks(self, rows: DataFrame, prev) -> DataFrame:
+        """Per arrival time of a batch: the greatest writing time (``m``) and the watermark."""
         per_t = rows.groupBy("ingested_at").agg(F.max("review_time").alias("m"))
         per_t = largest_before(per_t, "ingested_at", "m", "before")
         if prev is not None and prev["frontier_at"] is not None:
@@ -266,13 +276,27 @@ class LateReviews:
         else:
             below = F.lit(None).cast("timestamp")
         base = F.greatest(F.col("before"), below)
-        marks = per_t.select("ingested_at", "m", F.timestamp_micros(F.unix_micros(base) - F.lit(LATE_AFTER_US)).alias("watermark"))
-        flagged = rows.join(marks.select("ingested_at", "watermark"), "ingested_at")
+        return per_t.select("ingested_at", "m", F.timestamp_micros(F.unix_micros(base) - F.lit(LATE_AFTER_US)).alias("watermark"))
+
+    def _split(self, rows: DataFrame, marks: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """On-time records, and late records with the watermark they missed."""
+        arrived = F.to_date("ingested_at").alias("arrived")
+        last = marks.groupBy(arrived).agg(F.max("watermark").alias("last"))
+        dated = rows.select("*", arrived).join(F.broadcast(last), "arrived")
+        clear = F.coalesce(F.col("last").isNull() | (F.col("review_time") >= F.col("last")), F.lit(False))
+        others = dated.where(~clear).join(marks.select("ingested_at", "watermark"), "ingested_at")
         is_late = F.col("watermark").isNotNull() & (F.col("review_time") < F.col("watermark"))
-        self.late.write(flagged.where(is_late).select(*_LATE.fieldNames()), batch_id)
-        self.kept.write(flagged.where(~is_late), batch_id)
+        on_time = dated.where(clear).select(*rows.columns).unionByName(others.where(~is_late).select(*rows.columns))
+        return on_time, others.where(is_late).select(*_LATE.fieldNames())
+
+    def _process(self, rows: DataFrame, marks: DataFrame, prev, batch_id: int) -> None:
+        """Write on-time records (main output), late records (side output),
+        the day counts of on-time records and the new frontier."""
+        on_time, late = self._split(rows, marks)
+        self.late.write(late, batch_id)
+        self.kept.write(on_time, batch_id)
 
-        kept = flagged.where(~is_late).select("review_id", utc_day("review_time").alias("day"))
+        kept = on_time.select("review_id", utc_day("review_time").alias("day"))
         kept = kept.withColumn("month", F.trunc("day", "month"))
         # Earlier reviews are read only for the months this batch touches.
         months_here = [r[0] for r in kept.select("month").distinct().collect()]

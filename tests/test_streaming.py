@@ -149,6 +149,28 @@ def test_late_reviews_and_daily_counts(spark, tmp_path, drops, all_rows):
     assert counts[(T0 - dt.timedelta(days=0.1)).date()] == (3, 5)
 
 
+def test_late_reviews_with_missing_times(spark, tmp_path):
+    # Made up for the test: records without a writing or arrival time, one on its watermark and one just behind it.
+    rows = [list(_review(i, hours, days)) for i, (hours, days) in enumerate([(0, 0.5), (0, 0.5), (5, 0.5), (5, 0.5), (6, 3.5 + 1 / 24), (6, 3.5 + 1.001 / 24), (30, 2), (30, 9)])]
+    rows[1][3] = rows[3][3] = rows[6][15] = None
+    job = rs.LateReviews(spark, os.path.join(tmp_path, "late"))
+    batches = [spark.createDataFrame(part, schemas.REVIEWS) for part in (rows[:6], [], rows[6:])]
+    for batch_id, batch in enumerate(batches):
+        job.process(batch, batch_id)
+    mark = T0 + dt.timedelta(hours=5) - dt.timedelta(days=3.5)
+    assert {r["review_id"]: r["watermark"] for r in job.late_rows().collect()} == {5: mark, 7: mark}
+    assert sorted(r["review_id"] for r in job.on_time_rows().collect()) == [0, 1, 2, 4]
+    counts = {r["day"]: (r["n_reviews"], r["n_rows"]) for r in job.daily_counts().collect()}
+    assert counts == {None: (0, 1), dt.date(2024, 1, 6): (1, 1), dt.date(2024, 1, 9): (2, 2)}
+
+
+def test_records_newer_than_their_days_watermarks_stay_in_place(spark, tmp_path, all_rows):
+    marks = spark.createDataFrame([(T0, T0)], "ingested_at timestamp, watermark timestamp")
+    on_time, _ = rs.LateReviews(spark, os.path.join(tmp_path, "late"))._split(all_rows, marks)
+    newer = on_time._jdf.queryExecution().executedPlan().initialPlan().children().head().toString()
+    assert "BroadcastHashJoin" in newer and "hashpartitioning(ingested_at" not in newer
+
+
 def test_incremental_dictionary(spark, tmp_path, drops):
     job = rs.UserDictionary(spark, os.path.join(tmp_path, "dict"))
     _run(spark, tmp_path, drops, lambda s, c: rs.start_user_dictionary(s, job, c))
