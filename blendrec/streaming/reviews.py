@@ -292,28 +292,34 @@ class LateReviews:
     def _process(self, rows: DataFrame, marks: DataFrame, prev, batch_id: int) -> None:
         """Write on-time records (main output), late records (side output),
         the day counts of on-time records and the new frontier."""
+        frontier = self._next_frontier(marks, prev)
         on_time, late = self._split(rows, marks)
         self.late.write(late, batch_id)
         self.kept.write(on_time, batch_id)
+        grouped = on_time.groupBy("review_id", utc_day("review_time").alias("day")).agg(F.count("*").alias("n"))
+        with _persisted(grouped.withColumn("month", F.trunc("day", "month"))) as per_review:
+            self._count_days(per_review, batch_id)
+        self.frontier.write(self.spark.createDataFrame(frontier, _FRONTIER), batch_id)
 
-        kept = on_time.select("review_id", utc_day("review_time").alias("day"))
-        kept = kept.withColumn("month", F.trunc("day", "month"))
+    def _count_days(self, per_review: DataFrame, batch_id: int) -> None:
+        """Write each day's new reviews and rows from the rows (``n``) per review and day of writing."""
         # Earlier reviews are read only for the months this batch touches.
-        months_here = [r[0] for r in kept.select("month").distinct().collect()]
+        months_here = [r[0] for r in per_review.select("month").distinct().collect()]
         earlier = self.seen.read_before(batch_id, months_here).select("review_id", "day")
-        fresh = kept.distinct().join(earlier, ["review_id", "day"], "left_anti")
-        self.seen.write(fresh, batch_id)
-        per_day_rows = kept.groupBy("day").agg(F.count("*").alias("d_rows"))
-        per_day_new = fresh.groupBy("day").agg(F.count("*").alias("d_reviews"))
-        daily = per_day_rows.join(per_day_new, "day", "left").select(
-            "day", F.coalesce("d_reviews", F.lit(0)).cast("long").alias("d_reviews"), "d_rows"
-        )
-        self.daily.write(daily, batch_id)
-
+        with _persisted(per_review.join(earlier, ["review_id", "day"], "left_anti").select("review_id", "day", "month")) as fresh:
+            self.seen.write(fresh, batch_id)
+            per_day_rows = per_review.groupBy("day").agg(F.sum("n").alias("d_rows"))
+            per_day_new = fresh.groupBy("day").agg(F.count("*").alias("d_reviews"))
+            daily = per_day_rows.join(per_day_new, "day", "left").select(
+                "day", F.coalesce("d_reviews", F.lit(0)).cast("long").alias("d_reviews"), "d_rows"
+            )
+            self.daily.write(daily, batch_id)
+
+    def _next_frontier(self, marks: DataFrame, prev) -> list[tuple]:
+        """The frontier after a batch, as the one row to store; none before the first record."""
         top = marks.agg(F.max("ingested_at").alias("t")).first()["t"]
         if top is None:
-            self.frontier.write(self.spark.createDataFrame([prev[:3]] if prev else [], _FRONTIER), batch_id)
-            return
+            return [prev[:3]] if prev else []
         agg = marks.agg(
             F.max(F.when(F.col("ingested_at") < F.lit(top), F.col("m"))).alias("b"),
             F.max(F.when(F.col("ingested_at") == F.lit(top), F.col("m"))).alias("a"),
@@ -325,7 +331,7 @@ class LateReviews:
                 max_before = _max(max_before, prev["max_before"])
             else:
                 max_before = _max(max_before, prev["max_before"], prev["max_at"])
-        self.frontier.write(self.spark.createDataFrame([(top, max_before, max_at)], _FRONTIER), batch_id)
+        return [(top, max_before, max_at)]
 
     def late_rows(self) -> DataFrame:
         """Records that arrived behind the watermark, with the watermark they missed."""

@@ -171,6 +171,21 @@ def test_records_newer_than_their_days_watermarks_stay_in_place(spark, tmp_path,
     assert "BroadcastHashJoin" in newer and "hashpartitioning(ingested_at" not in newer
 
 
+def test_days_are_counted_from_what_is_already_worked_out(spark, tmp_path, drops, monkeypatch):
+    job = rs.LateReviews(spark, os.path.join(tmp_path, "late"))
+    job.process(drops[0], 0)
+    sources, write = [], job.daily.write
+
+    def seen(daily, batch_id):
+        leaves = daily._jdf.queryExecution().withCachedData().collectLeaves()
+        sources.extend(leaves.apply(i).nodeName().split()[0] for i in range(leaves.size()))
+        write(daily, batch_id)
+
+    monkeypatch.setattr(job.daily, "write", seen)
+    job.process(drops[2], 1)
+    assert sources == ["InMemoryRelation"] * 2
+
+
 def test_incremental_dictionary(spark, tmp_path, drops):
     job = rs.UserDictionary(spark, os.path.join(tmp_path, "dict"))
     _run(spark, tmp_path, drops, lambda s, c: rs.start_user_dictionary(s, job, c))
